@@ -143,6 +143,15 @@ def parse_fetches(feed_pages: DataFrame, keep_ingredient_json: bool = False) ->
     Columns: fetch_id, page_no, fetched_at, landed_at, parse_ok, body_page,
     body_count, n_products, products (array of ``{keys, v}``), reason.
     """
+    spark = feed_pages.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    if feed_pages.rdd.getNumPartitions() < parallelism:
+        # A small scan (few files or row groups) would decode in a handful of
+        # tasks. Spreading it by fetch_id first is cheap at that size, and the
+        # copy removal below then reuses the partitioning instead of shuffling
+        # again. Large scans decode where they are read and shuffle only the
+        # pruned, typed rows.
+        feed_pages = feed_pages.repartition(parallelism, "fetch_id")
     decoded = decode_fetches(feed_pages, keep_ingredient_json).dropDuplicates(["fetch_id"])
     products = F.col("products")
     return decoded.select(

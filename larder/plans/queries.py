@@ -384,3 +384,48 @@ def calorie_estimate_from_macros(spark: SparkSession, folder: str) -> DataFrame:
     """Energy per 100 g estimated from protein, carbohydrate and fat."""
     from larder.operators import learn
     return learn.calorie_estimate(_cat(spark, folder).product_nutrients)
+
+
+# Jobs that write stored tables ---------------------------------------------------------
+def _store(spark: SparkSession):
+    from larder.plans.store import Store
+    from larder.session import fresh_location
+    return Store(spark, fresh_location(spark, "store"))
+
+
+def ingest_product_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """One batch ingest run into a new store: rows appended per stored table."""
+    from larder.plans import jobs
+    from larder.sources import tables
+    return jobs.ingest_product_pages(tables.read_feed_pages(spark, folder), _store(spark))
+
+
+def refresh_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the five lookup tables in a new store: rows per table."""
+    from larder.plans import jobs
+    from larder.sources import tables
+    return jobs.refresh_dimensions(tables.read_taxonomy_docs(spark, folder), _store(spark))
+
+
+def refresh_aggregates(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest and refresh lookups into a new store, then rebuild the three aggregates."""
+    from larder.plans import jobs
+    from larder.sources import tables
+    store = _store(spark)
+    jobs.ingest_product_pages(tables.read_feed_pages(spark, folder), store)
+    jobs.refresh_dimensions(tables.read_taxonomy_docs(spark, folder), store)
+    return jobs.refresh_aggregates(store)
+
+
+def merge_products_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all fetches into a new keyed current-state table and return it."""
+    from larder.plans import jobs
+    from larder.sources import tables
+    return jobs.merge_products_latest(tables.read_feed_pages(spark, folder), _store(spark))
+
+
+def product_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the stored name history in a new store and return it."""
+    from larder.plans import jobs
+    from larder.sources import tables
+    return jobs.product_name_history(tables.read_feed_pages(spark, folder), _store(spark))

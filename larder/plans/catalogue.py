@@ -1,10 +1,16 @@
 """The catalogue: every derived table, built lazily from the three raw inputs.
 
 ``Catalogue`` wires the operators together. Each property is a lazy
-DataFrame; nothing runs until an action. ``persist_parsed`` keeps the
-decoded fetches in executor memory (spilling to disk) when several outputs
-are produced from one scan, so the page bodies are decoded once; lost
-blocks are recomputed from the scan.
+DataFrame; nothing runs until an action.
+
+Decoding the page bodies is the costliest step and every table starts from
+it, so the decoded fetches are persisted (memory, spilling to disk) by
+default. The decode plan for a folder is always the same, so Spark's cache
+manager serves every later query of the session, and every branch of one
+query, from the same cached blocks; lost blocks are recomputed from the
+scan. Set ``spark.larder.cacheDecodedFeed=false`` to turn this off (for a
+one-pass batch job that stores its tables instead), and call
+``spark.catalog.clearCache()`` after the files under a folder change.
 """
 
 from __future__ import annotations
@@ -18,6 +24,14 @@ from larder.operators import dimensions, fetches as fetch_ops, normalize
 from larder.sources import tables
 
 
+CACHE_CONF = "spark.larder.cacheDecodedFeed"
+
+
+def cache_decoded_feed(spark: SparkSession) -> bool:
+    """Whether decoded fetches are kept cached for reuse (default true)."""
+    return spark.conf.get(CACHE_CONF, "true").lower() == "true"
+
+
 class Catalogue:
     """Derived tables over raw ``feed_pages``, ``taxonomy_docs`` and ``report_requests``."""
 
@@ -41,7 +55,10 @@ class Catalogue:
     # Fetch level -----------------------------------------------------------------
     @cached_property
     def fetches(self) -> DataFrame:
-        return fetch_ops.parse_fetches(self.feed_pages, self.keep_ingredient_json)
+        fetches = fetch_ops.parse_fetches(self.feed_pages, self.keep_ingredient_json)
+        if cache_decoded_feed(self.spark):
+            fetches = fetches.persist(StorageLevel.MEMORY_AND_DISK)
+        return fetches
 
     def persist_parsed(self) -> "Catalogue":
         """Keep the decoded fetches cached so several outputs share one decode."""
@@ -49,7 +66,9 @@ class Catalogue:
         return self
 
     def unpersist(self) -> None:
-        self.fetches.unpersist()
+        """Release the decoded fetches unless the session keeps them for later queries."""
+        if not cache_decoded_feed(self.spark):
+            self.fetches.unpersist()
 
     @cached_property
     def good_fetches(self) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import schemas
+from larder.functions.text import size_or_zero
 from larder.operators import dimensions, history, prevalence, ranking
+from larder.operators.fetches import is_admitted
 from larder.plans.catalogue import Catalogue
 from larder.plans.store import Store
 
@@ -38,17 +40,37 @@ def ingest_product_pages(feed_pages: DataFrame, store: Store) -> DataFrame:
     """
     cat = Catalogue(feed_pages).persist_parsed()
     try:
-        counts = []
+        counts = rows_per_table(cat.fetches)
         for name, df in cat.data_tables().items():
-            counts.append((name, store.append(name, conform(df, name))))
+            store.append(name, conform(df, name))
         log = cat.load_counts.select(*LOG_COLUMNS)
-        counts.append(("logging", store.append("logging", conform(log, "logging"))))
+        store.append("logging", conform(log, "logging"))
         store.append("quarantine", cat.failed_fetches)
     finally:
         cat.unpersist()
     return _summary(feed_pages.sparkSession, counts, "rows_added")
 
 
+def rows_per_table(fetches: DataFrame) -> list[tuple[str, int]]:
+    """Rows each stored table receives from these fetches, from one aggregate pass."""
+    admitted = F.filter(F.col("products"), is_admitted)
+
+    def total(field: str):
+        return F.aggregate(admitted, F.lit(0).cast("bigint"),
+                           lambda acc, p: acc + size_or_zero(p["v"][field]))
+
+    good = fetches.where(F.col("reason").isNull())
+    sums = good.agg(
+        F.sum(F.size(admitted)).alias("products"),
+        F.sum(total("ingredients")).alias("product_ingredients"),
+        F.sum(total("allergens_tags")).alias("product_allergens"),
+        F.sum(total("nutriments")).alias("product_nutrients"),
+        F.sum(total("brands_tags")).alias("product_brands"),
+        F.sum(total("categories_tags")).alias("product_categories"),
+    ).select("*", fetches.agg(F.count("*")).scalar().alias("logging")).first()
+    return [(name, int(sums[name] or 0)) for name in (*schemas.DATA_TABLES, "logging")]
+
+
 def quarantine_failed_pages(feed_pages: DataFrame, store: Store) -> DataFrame:
     """Write the failed fetches with their reason to the quarantine table and return it."""
     cat = Catalogue(feed_pages)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from larder import schemas
@@ -54,22 +53,14 @@ class Store:
             return self.read(name)
         return self.spark.createDataFrame([], ddl)
 
-    def _write(self, name: str, df: DataFrame, mode: str) -> int:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows = df.count()
-            df.write.mode(mode).parquet(self.path(name))
-        finally:
-            df.unpersist()
-        return rows
-
-    def append(self, name: str, df: DataFrame) -> int:
-        """Append rows (creating the table on first use); returns the rows added."""
-        return self._write(name, df, "append")
+    def append(self, name: str, df: DataFrame) -> None:
+        """Append rows, creating the table on first use."""
+        df.write.mode("append").parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame) -> int:
-        """Replace the table whole; returns its new row count."""
-        return self._write(name, df, "overwrite")
+        """Replace the table whole; returns its new row count (read from the file footers)."""
+        df.write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name)).count()
 
     def _snapshot_numbers(self, name: str) -> list[int]:
         fs, jvm = self._fs()
@@ -87,13 +78,9 @@ class Store:
         """Write the next snapshot of a merged table; returns its row count."""
         snaps = self._snapshot_numbers(name)
         nxt = (max(snaps) + 1) if snaps else 0
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows = df.count()
-            df.write.mode("overwrite").parquet(f"{self.path(name)}/snapshot={nxt}")
-        finally:
-            df.unpersist()
-        return rows
+        path = f"{self.path(name)}/snapshot={nxt}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path).count()
 
     def row_counts(self, names) -> DataFrame:
         """One row per table: table_name, rows (0 for a table never written)."""

@@ -1,11 +1,13 @@
 """Models learned from the catalogue with plain Spark aggregations.
 
-Allergen tags from ingredients: a Bernoulli naive Bayes scorer. Its
-sufficient statistics are counts per (ingredient, allergen) over training
-products, gathered with grouped aggregations; scoring is a join of each
-held-out product's ingredients to the per-ingredient log-likelihood ratios
-and a sum per product. Nothing but four per-allergen totals leaves the
-executors.
+Allergen tags from ingredients: each ingredient id gets the share of
+training products carrying it that have the tag, shrunk towards the tag's
+overall rate when the ingredient is rare; a product's score is the largest
+share among its ingredients (a tag is implied by any one telling
+ingredient, so evidence is not summed over the many common ones). The
+counts per (ingredient, allergen) are grouped aggregations; scoring is a
+join of each held-out product's ingredients to those shares and a max per
+product. Nothing but four per-allergen totals leaves the executors.
 
 Energy from macronutrients: least squares on protein, carbohydrate and fat
 per 100 g. The normal equations are sums over all training products (one
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 from larder.functions.text import is_number_text
 
 PREDICTED_ALLERGENS = ("en:milk", "en:gluten", "en:soybeans", "en:eggs")
-SMOOTHING = 1.0
+# Pseudo-count pulling a rare ingredient's share towards the tag's overall rate.
+SMOOTHING = 5.0
 
 
 def _holdout(pid, modulus: int):
@@ -70,21 +73,19 @@ def allergen_tag_prediction(product_ingredients: DataFrame, product_allergens: D
         per_allergen, "allergen_id")
     k = F.coalesce(F.col("k_ia"), F.lit(0))
     a = F.lit(alpha)
-    weight = (F.log((k + a) / (F.col("k_a") + 2 * a))
-              - F.log((F.col("n_i") - k + a) / (F.col("n") - F.col("k_a") + 2 * a)))
-    weights = stats.select("ingredient_id", "allergen_id", weight.alias("w"))
+    rate = F.col("k_a") / F.col("n")
+    share = (k + a * rate) / (F.col("n_i") + a)
+    shares = stats.select("ingredient_id", "allergen_id", share.alias("p"))
 
     held_feats = feats.where(held)
-    summed = held_feats.join(weights, "ingredient_id").groupBy("product_id", "allergen_id").agg(
-        F.sum("w").alias("evidence"))
+    best = held_feats.join(shares, "ingredient_id").groupBy("product_id", "allergen_id").agg(
+        F.max("p").alias("best"))
     held_ids = held_feats.select("product_id").distinct().select(
         "product_id", F.explode(targets).alias("allergen_id"))
-    prior = F.log((F.col("k_a") + a) / (F.col("n") - F.col("k_a") + a))
-    logit = prior + F.coalesce(F.col("evidence"), F.lit(0.0))
-    scored = held_ids.join(summed, ["product_id", "allergen_id"], "left").join(
+    scored = held_ids.join(best, ["product_id", "allergen_id"], "left").join(
         per_allergen, "allergen_id")
     return scored.select("product_id", "allergen_id",
-                         (F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))).alias("score"))
+                         F.coalesce(F.col("best"), F.col("k_a") / F.col("n")).alias("score"))
 
 
 ENERGY_KEY = "energy-kcal_100g"

@@ -131,8 +131,10 @@ def nutrient_percentiles(product_nutrients: DataFrame, products: DataFrame,
     ranks = nutrient_value_ranks(nutrient_side, product_side)
     ranked = _attach_ranks(nutrient_side, ranks)
     joined = ranked.join(product_side, "product_id")
-    expanded = joined.withColumn("_copy", F.explode(F.sequence(
-        F.lit(1), (F.col("n_rows") * F.col("p_rows")).cast("int"))))
+    # One output row per (nutrient row, product row) pair: expand each factor
+    # separately so no single array holds the product of both counts.
+    expanded = (joined.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int"))))
+                .withColumn("_p", F.explode(F.sequence(F.lit(1), F.col("p_rows").cast("int")))))
     return expanded.select(
         "product_id", "product_name", "nutrient_name", "nutrient_value", "value",
         "percentile", band(F.col("percentile")).alias("indicator"))

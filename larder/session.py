@@ -2,9 +2,10 @@
 
 The jobs only use the public DataFrame API, so any session works. These
 settings are the ones that matter for them: UTC timestamps (every time in
-the feed is UTC), adaptive execution (runtime broadcast of small sides,
-partition coalescing and skew-join splitting), and last-wins for repeated
-JSON object keys, which is how a JSON decoder treats them.
+the feed is UTC), adaptive execution (partition coalescing, skew-join
+splitting, and broadcasts re-checked against measured sizes), last-wins for
+repeated JSON object keys (as a JSON decoder treats them), and no row cap on
+the recursive ingredient-tree query.
 """
 
 from __future__ import annotations
@@ -20,7 +21,15 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins broadcast a side only under a size check: the planner's estimate
+    # at plan time, then the measured shuffle size when adaptive execution
+    # re-plans. The explicit broadcast hints in the jobs are on tables of
+    # bounded size (one row per taxonomy, per partition, per allergen).
+    "spark.sql.autoBroadcastJoinThreshold": "10MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    # Ingredient trees are unfolded by a recursive query over every product.
+    "spark.sql.cteRecursionRowLimit": "-1",
     "spark.ui.enabled": "false",
 }
 

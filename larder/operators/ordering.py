@@ -4,10 +4,10 @@
 best rows and only those reach the final merge, so it never sorts the whole
 input in one place.
 
-``ordered_positions`` numbers all rows of an ordered DataFrame 1, 2, ...
-without funnelling them through one task: the rows are range-partitioned by
-the order, each partition counts its rows, the counts become offsets, and
-each row's position is its offset plus its rank within the partition.
+``ordered_positions`` numbers names 1, 2, ... in binary order without
+funnelling them through one task: a name's first characters are an
+order-preserving bucket, bucket sizes become offsets, and each name's
+position is its offset plus its rank within the bucket.
 """
 
 from __future__ import annotations
@@ -23,17 +23,24 @@ def top_k(df: DataFrame, order: list[Column], k: int, position_col: str = "posit
     return limited.withColumn(position_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def ordered_positions(df: DataFrame, order: list[Column], position_col: str = "position",
-                      start: int = 1, partitions: int | None = None) -> DataFrame:
-    """Number every row by ``order`` (a total order) starting at ``start``, across partitions."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.count("*").alias("_size"))
-    # One row per partition: a bounded table.
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+def ordered_positions(df: DataFrame, name_col: str, position_col: str = "position",
+                      start: int = 1, prefix_chars: int = 2) -> DataFrame:
+    """Number the rows of ``df`` by ``name_col`` ascending (binary order, distinct non-null names).
+
+    The first characters of a name are an order-preserving bucket: names in
+    an earlier bucket always sort first. Bucket sizes (a small table) become
+    offsets, and each row's position is its offset plus its rank inside the
+    bucket, so no single task sorts all names.
+    """
+    name = F.col(name_col)
+    bucketed = df.withColumn("_bucket", F.substring(name, 1, prefix_chars))
+    sizes = bucketed.groupBy("_bucket").agg(F.count("*").alias("_size"))
+    offsets = sizes.select(
+        F.col("_bucket").alias("_ob"),
+        F.coalesce(F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    local = bucketed.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_bucket").orderBy(name)))
+    out = local.join(offsets, F.col("_bucket") == F.col("_ob"))
     return out.withColumn(position_col, (F.col("_offset") + F.col("_local") + (start - 1))
-                          .cast("int")).drop("_part", "_local", "_offset")
+                          .cast("int")).drop("_bucket", "_ob", "_local", "_offset")

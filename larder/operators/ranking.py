@@ -6,11 +6,11 @@ rank and a lone row ranking 0. A plain window would put each group in one
 task, and the ranked groups are few and large (three nutrients). Instead:
 
 1. rows are collapsed to (group, value, weight) with a partial aggregation;
-2. those distinct values are range-partitioned by (group, value), so a large
-   group is spread over many partitions in order;
-3. each partition's per-group weight is summed (a table of at most
-   partitions + groups rows) and turned into offsets;
-4. a running sum within each (partition, group) plus the offset gives the
+2. each group's distinct values are cut into ordered buckets at approximate
+   quantiles, so a large group is spread over many tasks;
+3. each bucket's weight is summed (a table of at most groups x buckets rows)
+   and turned into offsets;
+4. a running sum within each (group, bucket) plus the offset gives the
    number of rows below each value.
 
 Rows are never sorted in one place, and repeated values are counted once
@@ -34,6 +34,10 @@ RANKED_NUTRIENTS = {"carbohydrates_serving": "carbs", "proteins_serving": "prote
                     "energy-kcal_serving": "calories"}
 LOW_CUTOFF = 0.1
 HIGH_CUTOFF = 0.9
+# Buckets per ranked group, and the accuracy of the sketches that place them.
+# Bucket bounds only balance the work; the ranks are exact whatever they are.
+RANK_BUCKETS = 32
+BOUND_ACCURACY = 1000
 
 
 def numeric_value(text: Column, on_bad_value: str = "fail") -> Column:
@@ -51,7 +55,7 @@ def band(percentile: Column, low: float = LOW_CUTOFF, high: float = HIGH_CUTOFF)
 
 
 def ranked_values(values: DataFrame, group_cols: list[str], value_col: str,
-                  weight_col: str | None = None, partitions: int | None = None) -> DataFrame:
+                  weight_col: str | None = None, buckets: int = RANK_BUCKETS) -> DataFrame:
     """Exact percent rank of each distinct value within its group.
 
     ``values`` holds one row per ranked row (or per value with a weight
@@ -59,27 +63,38 @@ def ranked_values(values: DataFrame, group_cols: list[str], value_col: str,
     value), ``rows_below``, ``group_rows`` and ``percentile``; nulls rank last.
     """
     weight = F.col(weight_col) if weight_col else F.lit(1)
+    v = F.col(value_col)
     counts = values.groupBy(*group_cols, value_col).agg(F.sum(weight).cast("bigint").alias("_w"))
-    order = [F.col(c).asc_nulls_last() for c in group_cols] + [F.col(value_col).asc_nulls_last()]
-    n = partitions or int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    within = ranged.withColumn("_before_in_part", F.coalesce(F.sum("_w").over(
-        Window.partitionBy("_part", *group_cols).orderBy(F.col(value_col).asc_nulls_last())
+    # Bucket bounds: approximate quantiles of each group's distinct values, from
+    # mergeable sketches. The bucket of a value is a function of the value
+    # alone, so every evaluation assigns the same bucket.
+    qs = [i / buckets for i in range(1, buckets)]
+    bounds = counts.where(v.isNotNull()).groupBy(*group_cols).agg(
+        F.percentile_approx(v, qs, BOUND_ACCURACY).alias("_bounds"))
+    bounds = bounds.select(*[F.col(c).alias(f"_b{c}") for c in group_cols], "_bounds")
+    bucketed = counts.join(bounds, [F.col(c).eqNullSafe(F.col(f"_b{c}")) for c in group_cols],
+                           "left")
+    bucketed = bucketed.select(
+        *group_cols, v, "_w",
+        F.when(v.isNull(), F.lit(buckets)).otherwise(
+            F.size(F.filter(F.coalesce("_bounds", F.array().cast("array<double>")),
+                            lambda b: b < v))).alias("_bucket"))
+    within = bucketed.withColumn("_before", F.coalesce(F.sum("_w").over(
+        Window.partitionBy(*group_cols, "_bucket").orderBy(v.asc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    part_totals = ranged.groupBy("_part", *group_cols).agg(F.sum("_w").alias("_part_w"))
-    # part_totals has at most (partitions + groups) rows; the window below is over
-    # that small table only.
+    # One row per (group, bucket): a table of at most groups x buckets rows.
+    totals = bucketed.groupBy(*group_cols, "_bucket").agg(F.sum("_w").alias("_bucket_w"))
     group_window = Window.partitionBy(*group_cols)
-    offsets = part_totals.select(
-        "_part", *group_cols,
-        F.coalesce(F.sum("_part_w").over(group_window.orderBy("_part").rowsBetween(
+    keys = [*group_cols, "_bucket"]
+    offsets = totals.select(
+        *[F.col(k).alias(f"_o{k}") for k in keys],
+        F.coalesce(F.sum("_bucket_w").over(group_window.orderBy("_bucket").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        F.sum("_part_w").over(group_window).alias("group_rows"))
-    keys = ["_part", *group_cols]
-    joined = within.join(offsets, [within[k].eqNullSafe(offsets[k]) for k in keys])
-    below = (F.col("_offset") + F.col("_before_in_part")).cast("bigint")
+        F.sum("_bucket_w").over(group_window).alias("group_rows"))
+    joined = within.join(offsets, [F.col(k).eqNullSafe(F.col(f"_o{k}")) for k in keys])
+    below = (F.col("_offset") + F.col("_before")).cast("bigint")
     return joined.select(
-        *[within[c] for c in group_cols], within[value_col],
+        *group_cols, value_col,
         F.col("_w").alias("rows_at"), below.alias("rows_below"),
         F.col("group_rows"),
         F.when(F.col("group_rows") <= 1, F.lit(0.0)).otherwise(

@@ -81,7 +81,7 @@ def allergen_options(allergens_reference: DataFrame) -> DataFrame:
 def _options(reference: DataFrame, name_col: str, threshold: int) -> DataFrame:
     names = reference.where(F.col("products") > threshold).select(name_col).where(
         F.col(name_col).isNotNull()).distinct()
-    ranked = ordered_positions(names, [F.col(name_col).asc()], start=1)
+    ranked = ordered_positions(names, name_col, start=1)
     first = reference.sparkSession.range(1).select(
         F.lit(0).alias("position"), F.lit(ALL).alias(name_col))
     return first.unionByName(ranked.select("position", name_col))

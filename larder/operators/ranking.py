@@ -6,8 +6,8 @@ rank and a lone row ranking 0. A plain window would put each group in one
 task, and the ranked groups are few and large (three nutrients). Instead:
 
 1. rows are collapsed to (group, value, weight) with a partial aggregation;
-2. each group's distinct values are cut into ordered buckets at approximate
-   quantiles, so a large group is spread over many tasks;
+2. each group's distinct values are cut into ordered, log-spaced buckets of
+   the value, so a large group is spread over many tasks;
 3. each bucket's weight is summed (a table of at most groups x buckets rows)
    and turned into offsets;
 4. a running sum within each (group, bucket) plus the offset gives the
@@ -34,10 +34,11 @@ RANKED_NUTRIENTS = {"carbohydrates_serving": "carbs", "proteins_serving": "prote
                     "energy-kcal_serving": "calories"}
 LOW_CUTOFF = 0.1
 HIGH_CUTOFF = 0.9
-# Buckets per ranked group, and the accuracy of the sketches that place them.
-# Bucket bounds only balance the work; the ranks are exact whatever they are.
-RANK_BUCKETS = 32
-BOUND_ACCURACY = 1000
+# Rank buckets per doubling of a value's magnitude, and the bucket of nulls.
+# Buckets only balance the work; the ranks are exact whatever they are.
+BUCKETS_PER_DOUBLING = 8
+MAX_DOUBLINGS = 2048.0
+NULL_BUCKET = 1 << 20
 
 
 def numeric_value(text: Column, on_bad_value: str = "fail") -> Column:
@@ -55,7 +56,7 @@ def band(percentile: Column, low: float = LOW_CUTOFF, high: float = HIGH_CUTOFF)
 
 
 def ranked_values(values: DataFrame, group_cols: list[str], value_col: str,
-                  weight_col: str | None = None, buckets: int = RANK_BUCKETS) -> DataFrame:
+                  weight_col: str | None = None) -> DataFrame:
     """Exact percent rank of each distinct value within its group.
 
     ``values`` holds one row per ranked row (or per value with a weight
@@ -65,24 +66,18 @@ def ranked_values(values: DataFrame, group_cols: list[str], value_col: str,
     weight = F.col(weight_col) if weight_col else F.lit(1)
     v = F.col(value_col)
     counts = values.groupBy(*group_cols, value_col).agg(F.sum(weight).cast("bigint").alias("_w"))
-    # Bucket bounds: approximate quantiles of each group's distinct values, from
-    # mergeable sketches. The bucket of a value is a function of the value
-    # alone, so every evaluation assigns the same bucket.
-    qs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.where(v.isNotNull()).groupBy(*group_cols).agg(
-        F.percentile_approx(v, qs, BOUND_ACCURACY).alias("_bounds"))
-    bounds = bounds.select(*[F.col(c).alias(f"_b{c}") for c in group_cols], "_bounds")
-    bucketed = counts.join(bounds, [F.col(c).eqNullSafe(F.col(f"_b{c}")) for c in group_cols],
-                           "left")
-    bucketed = bucketed.select(
-        *group_cols, v, "_w",
-        F.when(v.isNull(), F.lit(buckets)).otherwise(
-            F.size(F.filter(F.coalesce("_bounds", F.array().cast("array<double>")),
-                            lambda b: b < v))).alias("_bucket"))
+    # Buckets: a monotone, log-spaced function of the value (about eight per
+    # doubling of magnitude, negatives mirrored, nulls last), so ordering by
+    # (bucket, value) is ordering by value, the bucket needs no pass over the
+    # data, and every evaluation assigns the same one.
+    bucket = F.when(v.isNull(), F.lit(NULL_BUCKET)).otherwise(
+        (F.signum(v) * F.floor(F.least(F.log2(F.abs(v) + 1), F.lit(MAX_DOUBLINGS))
+                               * BUCKETS_PER_DOUBLING)).cast("int"))
+    bucketed = counts.select(*group_cols, v, "_w", bucket.alias("_bucket"))
     within = bucketed.withColumn("_before", F.coalesce(F.sum("_w").over(
         Window.partitionBy(*group_cols, "_bucket").orderBy(v.asc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    # One row per (group, bucket): a table of at most groups x buckets rows.
+    # One row per (group, bucket): a small table.
     totals = bucketed.groupBy(*group_cols, "_bucket").agg(F.sum("_w").alias("_bucket_w"))
     group_window = Window.partitionBy(*group_cols)
     keys = [*group_cols, "_bucket"]

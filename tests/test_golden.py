@@ -255,3 +255,17 @@ def test_pivot_takes_each_maximum_separately(spark):
 def test_percent_text(spark, num, den, text):
     df = spark.createDataFrame([(num, den)], "n BIGINT, d BIGINT")
     assert df.select(percent_text(F.col("n"), F.col("d"))).first()[0] == text
+
+
+def test_percent_rank_extreme_values(spark):
+    values = ["1e999", "-1e999", "0", "-0.0", "1e300", "-5", None, "3"]
+    rows = [(i, "energy-kcal_serving", v) for i, v in enumerate(values)]
+    nutrients = spark.createDataFrame(rows, "product_id BIGINT, nutrient_name STRING, "
+                                            "nutrient_value STRING")
+    products = spark.createDataFrame([(i, f"p{i}") for i in range(len(values))],
+                                     "product_id BIGINT, product_name STRING")
+    got = {r["product_id"]: r["percentile"] for r in ranking.nutrient_percentiles(
+        nutrients, products).collect()}
+    # Order: -inf, -5, (0, -0.0 tied), 3, 1e300, inf, null.
+    expected = {1: 0, 5: 1, 2: 2, 3: 2, 7: 4, 4: 5, 0: 6, 6: 7}
+    assert {k: round(v * 7, 9) for k, v in got.items()} == expected

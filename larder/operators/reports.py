@@ -275,3 +275,31 @@ def allergen_free_products_by_category(products: DataFrame, product_categories:
         F.count(F.when(F.col("has_allergen").isNull(), 1)).alias("allergen_free"))
     return out.select("category_name", "products", "allergen_free",
                       (F.col("allergen_free") / F.col("products")).alias("share"))
+
+
+def brand_nutrient_bands(product_brands: DataFrame, nutrients_agg_df: DataFrame) -> DataFrame:
+    """Per brand tag and ranked nutrient: products ranked, and how many fall in each band.
+
+    Columns: brand_id, nutrient ('carbs', 'protein', 'calories'), products
+    (distinct products of the brand with that nutrient ranked), low, high
+    (distinct products banded low or high), low_share, high_share. Shows which
+    brands lean towards low-sugar or high-protein ranges.
+    """
+    stacked = nutrients_agg_df.select("product_id", F.explode(F.array(*[
+        F.struct(F.lit(prefix).alias("nutrient"),
+                 F.col(f"{prefix}_per_serving_percentile").alias("percentile"),
+                 F.col(f"{prefix}_per_serving_indicator").alias("band"))
+        for prefix in ("carbs", "protein", "calories")])).alias("s"))
+    ranked = stacked.where(F.col("s")["percentile"].isNotNull()).select(
+        "product_id", F.col("s")["nutrient"].alias("nutrient"), F.col("s")["band"].alias("band")
+    ).distinct()
+    brands = product_brands.where(
+        F.col("product_id").isNotNull() & F.col("brand_id").isNotNull()
+    ).select("product_id", "brand_id").distinct()
+    counts = brands.join(ranked, "product_id").groupBy("brand_id", "nutrient").agg(
+        F.count_distinct("product_id").alias("products"),
+        F.count_distinct(F.when(F.col("band") == "low", F.col("product_id"))).alias("low"),
+        F.count_distinct(F.when(F.col("band") == "high", F.col("product_id"))).alias("high"))
+    return counts.select("brand_id", "nutrient", "products", "low", "high",
+                         (F.col("low") / F.col("products")).alias("low_share"),
+                         (F.col("high") / F.col("products")).alias("high_share"))

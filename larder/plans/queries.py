@@ -429,3 +429,10 @@ def product_name_history(spark: SparkSession, folder: str) -> DataFrame:
     from larder.plans import jobs
     from larder.sources import tables
     return jobs.product_name_history(tables.read_feed_pages(spark, folder), _store(spark))
+
+
+def brand_nutrient_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Per brand and ranked nutrient, products in the low and high bands."""
+    c = _cat(spark, folder)
+    return reports.brand_nutrient_bands(c.product_brands,
+                                        ranking.nutrients_agg(c.product_nutrients, c.products))

@@ -53,19 +53,41 @@ def current_state_view(state: DataFrame) -> DataFrame:
 def name_history(admitted: DataFrame) -> DataFrame:
     """product_id, product_name, valid_from, valid_to: one row per name version.
 
-    Occurrences are ordered by fetched_at, fetch_id, then array position.
+    Occurrences are ordered by fetched_at, fetch_id, then array position. A
+    product fetched very often (a page polled all day) would put all its
+    occurrences in one task under a window per product, so the order is cut
+    into (product, UTC day) buckets: the previous occurrence is found inside
+    the bucket, or for a bucket's first occurrence in the previous bucket's
+    summary (one row per product and day, so per product at most the days of
+    the feed). The next version's start is found the same way.
     """
     occ = admitted.where(F.col("product_id").isNotNull()).select(
         "product_id", F.col("v")["product_name"].alias("product_name"), "fetched_at", "fetch_id",
-        "position")
-    order = Window.partitionBy("product_id").orderBy("fetched_at", "fetch_id", "position")
-    prev = F.lag(F.struct(F.col("product_name").alias("n")), 1).over(order)
-    starts = occ.withColumn("_prev", prev).where(
-        F.col("_prev").isNull() | ~_same_name(F.col("_prev")["n"], F.col("product_name")))
-    nxt = Window.partitionBy("product_id").orderBy("fetched_at", "fetch_id", "position")
-    return starts.select(
-        "product_id", "product_name", F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at", 1).over(nxt).alias("valid_to"))
+        "position", F.to_date("fetched_at").alias("_day"))
+    order = ["fetched_at", "fetch_id", "position"]
+    in_bucket = Window.partitionBy("product_id", "_day").orderBy(*order)
+    occ = occ.withColumn("_prev", F.lag(F.struct(F.col("product_name").alias("n")), 1).over(in_bucket))
+    # Last name of each (product, day), and of the product's previous day.
+    last = occ.groupBy("product_id", "_day").agg(
+        F.max(F.struct(*order, "product_name")).alias("_last"))
+    last = last.withColumn("_prev_day", F.lag(
+        F.struct(F.col("_last")["product_name"].alias("n")), 1).over(
+        Window.partitionBy("product_id").orderBy("_day")))
+    last = last.select(F.col("product_id").alias("_lp"), F.col("_day").alias("_ld"), "_prev_day")
+    occ = occ.join(last, (F.col("product_id") == F.col("_lp")) & (F.col("_day") == F.col("_ld")))
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_day"))
+    starts = occ.where(prev.isNull() | ~_same_name(prev["n"], F.col("product_name"))).select(
+        "product_id", "product_name", "fetched_at", "fetch_id", "position", "_day")
+    # Next version's start: inside the bucket, else the first start of a later day.
+    starts = starts.withColumn("_next", F.lead("fetched_at", 1).over(
+        Window.partitionBy("product_id", "_day").orderBy(*order)))
+    first = starts.groupBy("product_id", "_day").agg(F.min("fetched_at").alias("_first"))
+    first = first.withColumn("_next_day", F.lead("_first", 1).over(
+        Window.partitionBy("product_id").orderBy("_day")))
+    first = first.select(F.col("product_id").alias("_fp"), F.col("_day").alias("_fd"), "_next_day")
+    out = starts.join(first, (F.col("product_id") == F.col("_fp")) & (F.col("_day") == F.col("_fd")))
+    return out.select("product_id", "product_name", F.col("fetched_at").alias("valid_from"),
+                      F.coalesce("_next", "_next_day").alias("valid_to"))
 
 
 def _same_name(a: Column, b: Column) -> Column:

@@ -80,7 +80,10 @@ def allergen_tag_prediction(product_ingredients: DataFrame, product_allergens: D
     held_feats = feats.where(held)
     best = held_feats.join(shares, "ingredient_id").groupBy("product_id", "allergen_id").agg(
         F.max("p").alias("best"))
-    held_ids = held_feats.select("product_id").distinct().select(
+    # Every held-out product with ingredient rows is scored, even when none of
+    # its rows carries an id (it then gets the tag's overall rate).
+    held_ids = product_ingredients.where(F.col("product_id").isNotNull() & held).select(
+        "product_id").distinct().join(known, "product_id", "left_semi").select(
         "product_id", F.explode(targets).alias("allergen_id"))
     scored = held_ids.join(best, ["product_id", "allergen_id"], "left").join(
         per_allergen, "allergen_id")

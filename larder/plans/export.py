@@ -2,7 +2,7 @@
 
 Each table is written with Spark's JDBC writer, replacing the target table;
 ``createTableColumnTypes`` declares the database types (64-bit ids, 255-char
-strings where the stored contract bounds them, integers, doubles, booleans),
+strings where the stored schema bounds them, integers, doubles, booleans),
 and ``numPartitions`` caps concurrent connections.
 """
 

@@ -188,7 +188,8 @@ def selection_matches(selections: DataFrame, products: DataFrame, product_allerg
     """Products matched by each distinct selection, with the facet rows they contribute.
 
     ``selections`` has sel_allergen, sel_category, sel_brand (exact text).
-    Returns sel_allergen, sel_category, sel_brand, product_id, rows.
+    Returns sel_allergen, sel_category, sel_brand, product_id, rows, one row
+    per (selection, product): every weight table is grouped by product and name.
     """
     sel = selections.select("sel_allergen", "sel_category", "sel_brand").distinct().where(
         F.col("sel_allergen").isNotNull())
@@ -227,8 +228,10 @@ def request_match_counts(report_requests: DataFrame, tables: dict[str, DataFrame
     """Per request: rows (listing rows, repeats counted) and products (distinct ids)."""
     requests = _request_selections(report_requests)
     matches = selection_matches(requests, **tables)
+    # selection_matches yields each (selection, product) once, so a plain count
+    # is the distinct product count.
     per_sel = matches.groupBy("sel_allergen", "sel_category", "sel_brand").agg(
-        F.sum("rows").alias("rows"), F.count_distinct("product_id").alias("products"))
+        F.sum("rows").alias("rows"), F.count("*").alias("products"))
     joined = requests.join(per_sel, ["sel_allergen", "sel_category", "sel_brand"], "left")
     return joined.select("request_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                          F.coalesce("products", F.lit(0)).cast("bigint").alias("products"))
@@ -247,9 +250,11 @@ def drilldown_requests_batch(report_requests: DataFrame, tables: dict[str, DataF
         "sel_allergen", "sel_category", "sel_brand", "product_id")
     ingredients = product_ingredients.where(F.col("product_id").isNotNull()).select(
         "product_id", "ingredient_name").distinct()
+    # (selection, product) and (product, label) are each unique, so every
+    # (selection, label, product) row is too and a count is the distinct count.
     counts = matches.join(ingredients, "product_id").groupBy(
         "sel_allergen", "sel_category", "sel_brand", "ingredient_name").agg(
-        F.count_distinct("product_id").alias("n"))
+        F.count("*").alias("n"))
     w = Window.partitionBy("sel_allergen", "sel_category", "sel_brand").orderBy(
         F.col("n").desc(), F.col("ingredient_name").asc_nulls_last())
     top = counts.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)

@@ -8,7 +8,8 @@ it, so the decoded fetches are persisted (memory, spilling to disk) by
 default. The decode plan for a folder is always the same, so Spark's cache
 manager serves every later query of the session, and every branch of one
 query, from the same cached blocks; lost blocks are recomputed from the
-scan. Set ``spark.larder.cacheDecodedFeed=false`` to turn this off (for a
+scan. The five lookup tables are kept the same way. Set
+``spark.larder.cacheDecodedFeed=false`` to turn this off (for a
 one-pass batch job that stores its tables instead), and call
 ``spark.catalog.clearCache()`` after the files under a folder change.
 """
@@ -60,6 +61,12 @@ class Catalogue:
             fetches = fetches.persist(StorageLevel.MEMORY_AND_DISK)
         return fetches
 
+    def _cached(self, df: DataFrame) -> DataFrame:
+        # Lookup tables are small and read by many queries of a session.
+        if cache_decoded_feed(self.spark):
+            return df.persist(StorageLevel.MEMORY_AND_DISK)
+        return df
+
     def persist_parsed(self) -> "Catalogue":
         """Keep the decoded fetches cached so several outputs share one decode."""
         self.fetches.persist(StorageLevel.MEMORY_AND_DISK)
@@ -125,23 +132,23 @@ class Catalogue:
     # Lookup tables ---------------------------------------------------------------
     @cached_property
     def allergens_reference(self) -> DataFrame:
-        return dimensions.allergens_reference(self.taxonomy_docs)
+        return self._cached(dimensions.allergens_reference(self.taxonomy_docs))
 
     @cached_property
     def ingredients_reference(self) -> DataFrame:
-        return dimensions.ingredients_reference(self.taxonomy_docs)
+        return self._cached(dimensions.ingredients_reference(self.taxonomy_docs))
 
     @cached_property
     def nutrients_reference(self) -> DataFrame:
-        return dimensions.nutrients_reference(self.taxonomy_docs)
+        return self._cached(dimensions.nutrients_reference(self.taxonomy_docs))
 
     @cached_property
     def brands_reference(self) -> DataFrame:
-        return dimensions.brands_reference(self.taxonomy_docs)
+        return self._cached(dimensions.brands_reference(self.taxonomy_docs))
 
     @cached_property
     def categories_reference(self) -> DataFrame:
-        return dimensions.categories_reference(self.taxonomy_docs)
+        return self._cached(dimensions.categories_reference(self.taxonomy_docs))
 
     def reference_tables(self) -> dict[str, DataFrame]:
         return {"allergens_reference": self.allergens_reference,

@@ -187,7 +187,10 @@ def page_quality_daily(fetches: DataFrame, late_after_seconds: int = 3600) -> Da
                       F.size(F.filter(F.col("products"), is_admitted))).otherwise(F.lit(0))
     late = (F.unix_micros(F.col("landed_at")) - F.unix_micros(F.col("fetched_at"))) \
         > late_after_seconds * 1_000_000
-    return fetches.groupBy(F.to_date("fetched_at").alias("fetch_date")).agg(
+    # The UTC calendar date, whatever the session's time zone.
+    utc_date = F.date_from_unix_date(
+        F.floor(F.unix_micros(F.col("fetched_at")) / 86_400_000_000).cast("int"))
+    return fetches.groupBy(utc_date.alias("fetch_date")).agg(
         F.count("*").alias("fetches"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("failed"),
         F.sum(admitted).cast("bigint").alias("admitted"),

@@ -36,8 +36,9 @@ from larder.llm.suffixes import intervals, repeated_suffixes
 #: Bytes of text on a shelf, and of all texts for each bucket of anchors.
 SHELF_BYTES = 8 << 20
 BUCKET_BYTES = 16 << 20
-#: Bytes hashed together; only bounds memory.
+#: Bytes hashed together, and snippets sorted together; they only bound memory.
 CHUNK = 1 << 20
+MAX_SNIPPETS = 8000
 #: Stands for a missing document id, which comes after all others.
 NO_ID = np.iinfo(np.int64).max
 
@@ -111,6 +112,9 @@ class Shelf:
     def by_bucket(self, least: int, buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """(bucket, places, texts, marks) of the anchors, sorted by mark within each bucket."""
         place, hashed = anchors(self.data, least)
+        hashed *= _U64(0x9FB21C651E98DF25)  # anchors were picked for their low hashes
+        hashed ^= hashed >> _U64(32)
+        hashed *= _U64(0xD6E8FEB86659FD93)
         bucket = ((hashed >> _U64(32)) * _U64(buckets) >> _U64(32)).astype(np.int64)
         mark = (hashed & _U64(0xFFFFFFFF)).astype(np.int64)
         order = np.argsort(bucket << 32 | mark, kind="stable")
@@ -183,8 +187,10 @@ def _shared_marks(shelves: DataFrame, least: int, buckets: int) -> DataFrame:
 def _snippets(shelf: Shelf, shared: dict[int, bytes], least: int, buckets: int) -> Iterator[tuple]:
     """Snippets around shared anchors by bucket, and spans that the shelf itself shows to be repeats.
 
-    Yields (bucket, snippets, sizes, begins, ids); the spans come last with
-    bucket -1, in place of begins and sizes.
+    Yields (bucket, columns): the anchors' marks, a table of bytes with the
+    anchor at the same place in every row, where the row's own text begins and
+    ends in it, where its first column lies on the shelf, and the document ids.
+    Spans come last, under a negative bucket, as (begins, sizes).
     """
     window = least - least // 2
     width = window - 1 + least
@@ -194,52 +200,103 @@ def _snippets(shelf: Shelf, shared: dict[int, bytes], least: int, buckets: int)
         bits = np.unpackbits(np.frombuffer(shared[bucket], np.uint8), count=int(head.sum())).astype(bool)
         chosen = bits[np.cumsum(head) - 1]
         place, text, mark = place[chosen], text[chosen], mark[chosen]
-        begin = np.maximum(place - window + 1, shelf.ends[text] - shelf.sizes[text])
-        size = np.minimum(place + least, shelf.ends[text]) - begin
-        fits = size >= least
-        begin, size, ids = begin[fits], size[fits], shelf.ids[text[fits]]
-        if not len(begin):
+        origin = place - window + 1
+        lead = np.maximum(shelf.ends[text] - shelf.sizes[text] - origin, 0)
+        end = np.minimum(shelf.ends[text] - origin, width)
+        fits = end - lead >= least
+        origin, lead, end, mark, ids = origin[fits], lead[fits], end[fits], mark[fits], shelf.ids[text[fits]]
+        if not len(origin):
             continue
-        at = begin[:, None] + np.arange(width)
-        table = np.where(np.arange(width) < size[:, None], shelf.data[np.minimum(at, len(shelf.data) - 1)], 0).astype(np.uint8)
-        # Equal snippets sort together, the earliest document first.
-        code = np.zeros(len(begin), _U64)
-        for i in range(0, width, 8):
-            eight = np.zeros((len(begin), 8), np.uint8)
-            eight[:, :table[:, i:i + 8].shape[1]] = table[:, i:i + 8]
-            code = (code ^ eight.view(_U64)[:, 0]) * _U64(0x9FB21C651E98DF25)
-            code ^= code >> _U64(29)
-        order = np.lexsort((ids, size, code))
-        table, begin, size, ids = table[order], begin[order], size[order], ids[order]
-        new = np.r_[True, (table[1:] != table[:-1]).any(axis=1) | (size[1:] != size[:-1])]
-        earliest = ids[np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))]
-        later = ids > earliest
-        own_begin.append(begin[later])
-        own_size.append(size[later])
-        keep = ~later & (new | (ids == earliest))
-        yield bucket, table[keep], size[keep], begin[keep], ids[keep]
+        column = np.arange(width)
+        at = np.clip(origin[:, None] + column, 0, len(shelf.data) - 1)
+        table = np.where((column >= lead[:, None]) & (column < end[:, None]), shelf.data[at], 0).astype(np.uint8)
+        (mark, table, lead, end, origin, ids), later = _copies_last(mark, table, lead, end, origin, ids)
+        own_begin.append((origin + lead)[later])
+        own_size.append((end - lead)[later])
+        yield bucket, [x[~later] for x in (mark, table, lead, end, origin, ids)]
     if own_begin:
-        yield -1, None, np.concatenate(own_size), np.concatenate(own_begin), None
+        yield -1 - shelf.name % buckets, [np.concatenate(own_begin), np.concatenate(own_size)]
 
 
-def maximal_repeats(texts: np.ndarray, sizes: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(length, rows, offsets) of every maximal repeat of ``least`` bytes or more, with all occurrences.
+def _copies_last(mark: np.ndarray, table: np.ndarray, lead: np.ndarray, end: np.ndarray, origin: np.ndarray,
+                 ids: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Snippets in an order that puts equal ones together, and which of them an earlier document has too."""
+    order = np.lexsort((ids, lead << 8 | end, _row_codes(table), mark))
+    out = [x[order] for x in (mark, table, lead, end, origin, ids)]
+    new = (out[1][1:] != out[1][:-1]).any(axis=1)
+    for x in (out[0], out[2], out[3]):
+        new |= x[1:] != x[:-1]
+    first = np.maximum.accumulate(np.where(np.r_[True, new], np.arange(len(order)), 0))
+    return out, out[5] > out[5][first]
 
-    ``texts`` is a table of bytes, of which each row's first ``sizes`` count.
+
+def _row_codes(table: np.ndarray) -> np.ndarray:
+    """A hash of each row of bytes."""
+    code = np.zeros(len(table), _U64)
+    for i in range(0, table.shape[1], 8):
+        eight = np.zeros((len(table), 8), np.uint8)
+        eight[:, :table[:, i:i + 8].shape[1]] = table[:, i:i + 8]
+        code = (code ^ eight.view(_U64)[:, 0]) * _U64(0x9FB21C651E98DF25)
+        code ^= code >> _U64(29)
+    return code
+
+
+def _groups(values: np.ndarray) -> list[np.ndarray]:
+    """Places of each distinct value."""
+    order = np.argsort(values, kind="stable")
+    return np.split(order, np.flatnonzero(_heads(values[order]))[1:])
+
+
+def _portions(mark: np.ndarray, table: np.ndarray, lead: np.ndarray, end: np.ndarray,
+              least: int) -> Iterator[tuple[np.ndarray, int, int]]:
+    """(rows, low, high): snippets to compare with each other, for repeats that begin in columns low to high.
+
+    Anchors are taken together up to a number of snippets. If one anchor alone
+    has more, the columns are halved: all repeats that begin in one half share
+    the bytes in their middle, so only snippets with equal middles belong together.
     """
-    rows, width = texts.shape
-    inside = np.arange(width + 1) <= sizes[:, None]  # one more place: a unique mark after each text
+    columns = table.shape[1] - least + 1
+    todo, batch, held = [], [], 0
+    for rows in _groups(mark):
+        if len(rows) > MAX_SNIPPETS:
+            todo.append((rows, 0, columns))
+        elif len(rows) > 1:
+            if held + len(rows) > MAX_SNIPPETS:
+                yield np.concatenate(batch), 0, columns
+                batch, held = [], 0
+            batch.append(rows)
+            held += len(rows)
+    if batch:
+        yield np.concatenate(batch), 0, columns
+    while todo:
+        rows, low, high = todo.pop()
+        if len(rows) <= MAX_SNIPPETS or high - low == 1:
+            yield rows, low, high
+            continue
+        for a, b in ((low, (low + high) // 2), ((low + high) // 2, high)):
+            own = rows[(lead[rows] < b) & (end[rows] >= a + least)]
+            todo += [(own[g], a, b) for g in _groups(_row_codes(table[own, b - 1:a + least])) if len(g) > 1]
+
+
+def maximal_repeats(table: np.ndarray, lead: np.ndarray, end: np.ndarray,
+                    least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(length, rows, columns) of every maximal repeat of ``least`` bytes or more, with all occurrences.
+
+    Each row of the table of bytes holds a text in the columns from ``lead`` to before ``end``.
+    """
+    rows, width = table.shape
+    column = np.arange(width + 1)
+    inside = (column >= lead[:, None]) & (column <= end[:, None])  # one more place: a unique mark after each text
     symbols = np.zeros((rows, width + 1), np.int64)
-    symbols[:, :width] = texts
-    symbols[np.arange(rows), sizes] = 256 + np.arange(rows)
+    symbols[:, :width] = table
+    symbols[np.arange(rows), end] = 256 + np.arange(rows)
     symbols = symbols[inside]
-    row = np.repeat(np.arange(rows), sizes + 1)
-    offset = np.broadcast_to(np.arange(width + 1), inside.shape)[inside]
+    row, offset = np.nonzero(inside)
     starts, common = repeated_suffixes(symbols, np.zeros(len(symbols), np.int64), least)
     if not len(starts):
         return
     # What stands before each occurrence; the start of a text differs from everything.
-    before = np.where(offset[starts] > 0, symbols[starts - 1], -1 - starts)
+    before = np.where(offset[starts] > lead[row[starts]], symbols[starts - 1], -1 - starts)
     changes = np.r_[0, np.cumsum(before[1:] != before[:-1])]
     run = np.flatnonzero(common < least)
     ends = np.r_[run[1:], len(starts)]
@@ -256,42 +313,50 @@ def maximal_repeats(texts: np.ndarray, sizes: np.ndarray, least: int) -> Iterato
 def _spans(shelves: DataFrame, marks: DataFrame, least: int, buckets: int) -> DataFrame:
     """(shelf, begins, sizes): spans to remove from each shelf."""
 
+    kinds = {"marks": "<u4", "snippets": "u1", "leads": "u1", "ends": "u1", "origins": "<i4", "ids": "<i8"}
+
     def cut(shelf_rows: pd.DataFrame, mark_rows: pd.DataFrame) -> pd.DataFrame:
         out = []
         for _, row in shelf_rows.iterrows():
             shelf = Shelf(row)
             shared = dict(zip(mark_rows["bucket"], mark_rows["shared"]))
-            for bucket, table, size, begin, ids in _snippets(shelf, shared, least, buckets):
-                out.append((bucket, shelf.name, table is not None and table.tobytes() or None,
-                            size.astype("<i4").tobytes(), begin.astype("<i4").tobytes(),
-                            None if ids is None else ids.astype("<i8").tobytes()))
-        return pd.DataFrame(out, columns=["bucket", "shelf", "snippets", "sizes", "begins", "ids"])
+            for bucket, columns in _snippets(shelf, shared, least, buckets):
+                names = kinds if bucket >= 0 else {"begins": "<i4", "sizes": "<i4"}
+                parts = {name: x.astype(kind).tobytes() for x, (name, kind) in zip(columns, names.items())}
+                if "snippets" in parts:
+                    parts["snippets"] = zstandard.compress(parts["snippets"], 1)
+                out.append({"bucket": bucket, "shelf": shelf.name} | parts)
+        return pd.DataFrame(out, columns=["bucket", "shelf", *kinds, "begins", "sizes"])
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
-        sizes = [np.frombuffer(s, "<i4") for s in rows["sizes"]]
-        owner = np.repeat(np.arange(len(rows)), [len(s) for s in sizes])
-        size = np.concatenate(sizes).astype(np.int64)
-        begin = np.concatenate([np.frombuffer(b, "<i4") for b in rows["begins"]]).astype(np.int64)
-        ids = np.concatenate([np.frombuffer(i, "<i8") for i in rows["ids"]])
-        table = np.frombuffer(b"".join(rows["snippets"]), np.uint8).reshape(len(size), -1)
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-        for length, at, offset in maximal_repeats(table, size, least):
-            later = ids[at] > ids[at].min()
-            found.append((at[later], offset[later] << 8 | length))
-        if not found:
-            return pd.DataFrame({"shelf": [], "begins": [], "sizes": []}).astype({"shelf": "int64"})
-        at, code = (np.concatenate(x) for x in zip(*found))
-        at, code = np.unique(np.stack([at, code]), axis=1)
-        start, length, owner = begin[at] + (code >> 8), code & 255, owner[at]
+        if rows["bucket"].iloc[0] < 0:
+            return rows[["shelf", "begins", "sizes"]]
+        owner = np.repeat(np.arange(len(rows)), [len(m) // 4 for m in rows["marks"]])
+        rows["snippets"] = rows["snippets"].map(zstandard.decompress)
+        mark, table, lead, end, origin, ids = (
+            np.frombuffer(b"".join(rows[name]), kind) for name, kind in kinds.items())
+        table, lead, end = table.reshape(len(mark), -1), lead.astype(np.int64), end.astype(np.int64)
+        place = np.arange(len(mark))
+        (mark, table, lead, end, place, ids), later = _copies_last(mark, table, lead, end, place, ids)
+        found = [np.stack([place, lead, end - lead])[:, later]]
+        mark, table, lead, end, place, ids = (x[~later] for x in (mark, table, lead, end, place, ids))
+        for own, low, high in _portions(mark, table, lead, end, least):
+            top = high - 1 + least
+            first, last = np.maximum(lead[own] - low, 0), np.minimum(end[own], top) - low
+            repeats = maximal_repeats(table[own, low:top], first, last, least) if len(own) <= MAX_SNIPPETS \
+                else [(least, np.arange(len(own)), first)]  # halved down to one column: all hold one passage
+            for length, at, column in repeats:
+                later = ids[own[at]] > ids[own[at]].min()
+                found.append(np.stack([place[own[at]], column + low, np.full(len(at), length)])[:, later])
+        at, column, length = np.unique(np.concatenate(found, axis=1), axis=1)
+        start, owner = origin[at] + column, owner[at]
         return pd.DataFrame([
             (int(rows["shelf"].iloc[i]), start[owner == i].astype("<i4").tobytes(), length[owner == i].astype("<i4").tobytes())
             for i in np.unique(owner)], columns=["shelf", "begins", "sizes"])
 
-    cut_out = saved(shelves.groupBy("shelf").cogroup(marks.groupBy("shelf")).applyInPandas(
-        cut, "bucket long, shelf long, snippets binary, sizes binary, begins binary, ids binary"))
-    matched = (cut_out.where("bucket >= 0").groupBy("bucket")
-               .applyInPandas(match, "shelf long, begins binary, sizes binary"))
-    return matched.unionByName(cut_out.where("bucket < 0").select("shelf", "begins", "sizes"))
+    snippets = shelves.groupBy("shelf").cogroup(marks.groupBy("shelf")).applyInPandas(
+        cut, "bucket long, shelf long, " + ", ".join(f"{name} binary" for name in (*kinds, "begins", "sizes")))
+    return snippets.groupBy("bucket").applyInPandas(match, "shelf long, begins binary, sizes binary")
 
 
 def _kept(shelves: DataFrame, spans: DataFrame, with_text: bool) -> DataFrame:

@@ -37,7 +37,7 @@ def repeated_suffixes(symbols: np.ndarray, owner: np.ndarray, least: int) -> tup
         ahead = np.zeros(size, np.int64)
         ahead[:size - step] = symbols[step:] + 1
         key = key << bits | np.where(room > step, ahead, 0)
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     ordered = key[order]
     rank = np.empty(size, np.int64)
     new = np.r_[True, ordered[1:] != ordered[:-1]]
@@ -51,11 +51,12 @@ def repeated_suffixes(symbols: np.ndarray, owner: np.ndarray, least: int) -> tup
             candidates = tied
         # Only one suffix of a text can end right after the window; it sorts first.
         after = np.minimum(tied + window, size - 1)
-        second = np.where(room[tied] > window, rank[after] + 1, 0)
-        order = np.lexsort((second, rank[tied]))
-        tied, first, second = tied[order], rank[tied][order], second[order]
+        key = rank[tied] << 32 | np.where(room[tied] > window, rank[after] + 1, 0)
+        order = np.argsort(key)
+        tied, key = tied[order], key[order]
+        first = key >> 32
         old = np.r_[True, first[1:] != first[:-1]]
-        new = old | np.r_[True, second[1:] != second[:-1]]
+        new = np.r_[True, key[1:] != key[:-1]]
         place = np.arange(len(tied))
         group_of = np.maximum.accumulate(np.where(old, place, 0))
         start_of = np.maximum.accumulate(np.where(new, place, 0))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -43,6 +44,27 @@ def passages(seed: int) -> list[str]:
                     for _ in range(draw.randint(1, 9))) for _ in range(60)]
 
 
+def test_portions_leave_no_repeat_out():
+    """Splitting a crowded anchor finds the same removals as comparing all snippets at once."""
+    draw, least = random.Random(6), 10
+    core = "ABCDEF"
+    rows = ["".join(draw.choices("ab", k=4)) + core + "".join(draw.choices("ab", k=4)) for _ in range(300)]
+    table = np.frombuffer("".join(rows).encode(), np.uint8).reshape(300, -1)
+    lead, end = np.array([i % 3 for i in range(300)]), np.array([14 - i % 2 for i in range(300)])
+    ids, found = np.arange(300), {}
+    for limit in (1000, 20, 2):
+        shared_passages.MAX_SNIPPETS, before = limit, shared_passages.MAX_SNIPPETS
+        gone = set()
+        for own, low, high in shared_passages._portions(np.zeros(300, int), table, lead, end, least):
+            top = high - 1 + least
+            for length, at, column in shared_passages.maximal_repeats(
+                    table[own, low:top], np.maximum(lead[own] - low, 0), np.minimum(end[own], top) - low, least):
+                gone |= {(int(own[r]), int(c) + low + i) for r, c in zip(at, column)
+                         if ids[own[r]] > ids[own[at]].min() for i in range(length)}
+        shared_passages.MAX_SNIPPETS, found[limit] = before, gone
+    assert found[1000] == found[20] == found[2] and found[20]
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_shared_passages(spark, monkeypatch, seed):
     monkeypatch.setattr(shared_passages, "SHELF_BYTES", 2000)

@@ -25,13 +25,16 @@ def has_key(keys: Column, name: str) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one complete JSON object.
+    """True when ``text`` is one JSON object with nothing but white space around it.
 
-    ``json_object_keys`` is null for null, empty, truncated or non-object
-    text; the closing-brace test rejects trailing text after the object.
+    Spark's JSON functions stop reading where a value ends. So the text is also
+    read as the only element of an array and as the only value of an object:
+    whatever follows the first object breaks at least one of the two.
     """
-    return (text.isNotNull() & F.json_object_keys(text).isNotNull()
-            & F.regexp_like(F.substring(text, -32, 32), F.lit(r"\}\s*$")))
+    as_element = F.concat(F.lit("["), text, F.lit("]"))
+    as_value = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (F.json_array_length(as_element) == 1)
+                      & (F.size(F.json_object_keys(as_value)) == 1), F.lit(False))
 
 
 def is_number_text(text: Column) -> Column:

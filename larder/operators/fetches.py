@@ -1,12 +1,10 @@
 """Parse and validate feed page fetches.
 
 A fetch is one distinct ``fetch_id``; a fetch delivered twice repeats its
-whole row, so copies are dropped. Each body is decoded once, on the
-executors that scan it, into the envelope fields and a compact typed array
+whole row, so copies are dropped first, with the one shuffle of the ingest.
+Each body is then decoded into the envelope fields and a compact typed array
 of products, keeping for every product the list of keys it carries (a
-missing key and a null value mean different things). Only then are copies
-removed, so the one shuffle of the ingest moves pruned, typed data instead
-of raw page text.
+missing key and a null value mean different things).
 
 Every failure is a predicate, evaluated with higher-order functions over the
 product array, so a bad page never raises. The first reason that applies is
@@ -43,7 +41,9 @@ REASONS = ("unreadable", "no_products", "no_page", "no_lang", "bad_product", "ba
 
 
 def _decode_product(text: Column, keep_ingredient_json: bool = False) -> Column:
-    fields = [F.json_object_keys(text).alias("keys"), F.from_json(text, schemas.PRODUCT).alias("v")]
+    v = F.from_json(text, schemas.PRODUCT)
+    v = v.withField("ingredients", F.transform(v["ingredients"], lambda i: F.from_json(i, schemas.INGREDIENT)))
+    fields = [F.json_object_keys(text).alias("keys"), v.alias("v")]
     if keep_ingredient_json:
         fields.append(F.from_json(text, "ingredients STRING")["ingredients"].alias("ingredients_json"))
     return F.struct(*fields)
@@ -143,16 +143,11 @@ def parse_fetches(feed_pages: DataFrame, keep_ingredient_json: bool = False) ->
     Columns: fetch_id, page_no, fetched_at, landed_at, parse_ok, body_page,
     body_count, n_products, products (array of ``{keys, v}``), reason.
     """
+    # One shuffle of the raw rows removes copies and spreads the decoding.
     spark = feed_pages.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if feed_pages.rdd.getNumPartitions() < parallelism:
-        # A small scan (few files or row groups) would decode in a handful of
-        # tasks. Spreading it by fetch_id first is cheap at that size, and the
-        # copy removal below then reuses the partitioning instead of shuffling
-        # again. Large scans decode where they are read and shuffle only the
-        # pruned, typed rows.
-        feed_pages = feed_pages.repartition(parallelism, "fetch_id")
-    decoded = decode_fetches(feed_pages, keep_ingredient_json).dropDuplicates(["fetch_id"])
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    distinct = feed_pages.repartition(parts, "fetch_id").dropDuplicates(["fetch_id"])
+    decoded = decode_fetches(distinct, keep_ingredient_json)
     products = F.col("products")
     return decoded.select(
         "fetch_id", "page_no", "fetched_at", "landed_at", "parse_ok", "body_page", "body_count",

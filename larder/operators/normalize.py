@@ -119,5 +119,8 @@ def nested_ingredients(admitted: DataFrame) -> DataFrame:
     tree is unfolded by a recursive query: each level is one distributed
     generator over the previous level's sub-ingredient text.
     """
+    # Spark's own limits would fail a large feed or a deep tree.
+    admitted.sparkSession.conf.set("spark.sql.cteRecursionRowLimit", "-1")
+    admitted.sparkSession.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
     src = admitted.select(F.col("child_id").alias("product_id"), "ingredients_json")
     return admitted.sparkSession.sql(INGREDIENT_TREE_SQL, src=src)

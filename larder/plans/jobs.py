@@ -125,7 +125,7 @@ def merge_products_latest(feed_pages: DataFrame, store: Store,
     cat = Catalogue(feed_pages)
     batch = history.product_versions(cat.admitted)
     current = store.read(table) if store.exists(table) else None
-    store.write_snapshot(table, history.merge_latest(current, batch))
+    store.replace(table, history.merge_latest(current, batch))
     return history.current_state_view(store.read(table))
 
 

@@ -14,9 +14,8 @@ from larder.operators import (
 )
 from larder.plans.catalogue import Catalogue
 
-# Drill-down selections used when a query is run without explicit parameters.
-LISTING_SELECTION = {"allergen": "Milk", "category": "All", "brand": "Hillcrest Market"}
-TOP_INGREDIENT_SELECTION = {"allergen": "Milk", "category": "Biscuits", "brand": "All"}
+#: Allergen of the drill-downs when the caller names none.
+DEFAULT_ALLERGEN = "Milk"
 
 
 def _cat(spark: SparkSession, folder: str, **kwargs) -> Catalogue:
@@ -35,6 +34,32 @@ def _all_tables(c: Catalogue) -> dict[str, DataFrame]:
     return {**c.data_tables(), **c.reference_tables()}
 
 
+def _store(spark: SparkSession):
+    from larder.plans.store import Store
+    from larder.session import fresh_location
+    return Store(spark, fresh_location(spark, "store"))
+
+
+def _appended(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
+    """Append rows to a stored table and return the stored rows."""
+    from larder.plans import jobs
+
+    store = _store(spark)
+    store.append(table, jobs.conform(df, table))
+    return store.read(table)
+
+
+def _replaced(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
+    """Replace a stored table whole and return it."""
+    from larder.plans import jobs
+
+    return jobs.replace_aggregate(_store(spark), table, df)
+
+
+def _nutrients_agg(c: Catalogue) -> DataFrame:
+    return ranking.nutrients_agg(c.product_nutrients, c.products)
+
+
 # Fetch level -------------------------------------------------------------------------
 def read_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Envelope fields of every distinct fetch, malformed ones included."""
@@ -43,12 +68,17 @@ def read_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_failed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Failed fetches with the first reason they fail."""
-    return _cat(spark, folder).failed_fetches
+    from larder.plans import jobs
+    from larder.sources import tables
+
+    return jobs.quarantine_failed_pages(tables.read_feed_pages(spark, folder), _store(spark))
 
 
 def page_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per-fetch load counts and error flag."""
-    return _cat(spark, folder).load_counts
+    counts = _cat(spark, folder).load_counts
+    _appended(spark, "logging", counts)
+    return counts
 
 
 def page_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,32 +124,32 @@ def fetch_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # Product tables ----------------------------------------------------------------------
 def products(spark: SparkSession, folder: str) -> DataFrame:
     """Product entity table."""
-    return _cat(spark, folder).products
+    return _appended(spark, "products", _cat(spark, folder).products)
 
 
 def product_ingredients(spark: SparkSession, folder: str) -> DataFrame:
     """Products to top-level ingredients."""
-    return _cat(spark, folder).product_ingredients
+    return _appended(spark, "product_ingredients", _cat(spark, folder).product_ingredients)
 
 
 def product_allergens(spark: SparkSession, folder: str) -> DataFrame:
     """Products to allergen tags."""
-    return _cat(spark, folder).product_allergens
+    return _appended(spark, "product_allergens", _cat(spark, folder).product_allergens)
 
 
 def product_nutrients(spark: SparkSession, folder: str) -> DataFrame:
     """Every nutrient key and value of each admitted product."""
-    return _cat(spark, folder).product_nutrients
+    return _appended(spark, "product_nutrients", _cat(spark, folder).product_nutrients)
 
 
 def product_brands(spark: SparkSession, folder: str) -> DataFrame:
     """Products to brand tags."""
-    return _cat(spark, folder).product_brands
+    return _appended(spark, "product_brands", _cat(spark, folder).product_brands)
 
 
 def product_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Products to category tags."""
-    return _cat(spark, folder).product_categories
+    return _appended(spark, "product_categories", _cat(spark, folder).product_categories)
 
 
 def nested_ingredients_all_levels(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,27 +166,27 @@ def catalogue_product_total(spark: SparkSession, folder: str) -> DataFrame:
 # Lookup tables -----------------------------------------------------------------------
 def allergens_reference(spark: SparkSession, folder: str) -> DataFrame:
     """Allergen lookup from the latest snapshot."""
-    return _cat(spark, folder).allergens_reference
+    return _replaced(spark, "allergens_reference", _cat(spark, folder).allergens_reference)
 
 
 def ingredients_reference(spark: SparkSession, folder: str) -> DataFrame:
     """Ingredient lookup from the latest snapshot."""
-    return _cat(spark, folder).ingredients_reference
+    return _replaced(spark, "ingredients_reference", _cat(spark, folder).ingredients_reference)
 
 
 def nutrients_reference(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level nutrient lookup from the latest snapshot."""
-    return _cat(spark, folder).nutrients_reference
+    return _replaced(spark, "nutrients_reference", _cat(spark, folder).nutrients_reference)
 
 
 def brands_reference(spark: SparkSession, folder: str) -> DataFrame:
     """Brand lookup from the latest snapshot."""
-    return _cat(spark, folder).brands_reference
+    return _replaced(spark, "brands_reference", _cat(spark, folder).brands_reference)
 
 
 def categories_reference(spark: SparkSession, folder: str) -> DataFrame:
     """Category lookup from the latest snapshot."""
-    return _cat(spark, folder).categories_reference
+    return _replaced(spark, "categories_reference", _cat(spark, folder).categories_reference)
 
 
 def taxonomy_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,13 +198,14 @@ def taxonomy_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
 def allergens_agg(spark: SparkSession, folder: str) -> DataFrame:
     """Allergen prevalence with lookup names."""
     c = _cat(spark, folder)
-    return prevalence.allergens_agg(c.product_allergens, c.allergens_reference, c.products)
+    return _replaced(spark, "allergens_agg", prevalence.allergens_agg(
+        c.product_allergens, c.allergens_reference, c.products))
 
 
 def ingredients_agg(spark: SparkSession, folder: str) -> DataFrame:
     """Ingredient prevalence per id and printed label."""
     c = _cat(spark, folder)
-    return prevalence.ingredients_agg(c.product_ingredients, c.products)
+    return _replaced(spark, "ingredients_agg", prevalence.ingredients_agg(c.product_ingredients, c.products))
 
 
 def brand_prevalence(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,13 +228,12 @@ def nutrient_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def nutrients_agg(spark: SparkSession, folder: str) -> DataFrame:
     """Wide per-product nutrient table."""
-    c = _cat(spark, folder)
-    return ranking.nutrients_agg(c.product_nutrients, c.products)
+    return _replaced(spark, "nutrients_agg", _nutrients_agg(_cat(spark, folder)))
 
 
 def nutrient_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Products per band of each ranked nutrient."""
-    return ranking.nutrient_band_counts(nutrients_agg(spark, folder))
+    return ranking.nutrient_band_counts(_nutrients_agg(_cat(spark, folder)))
 
 
 def category_nutrient_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,12 +321,12 @@ def top_ingredients(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 def low_carb_high_protein(spark: SparkSession, folder: str) -> DataFrame:
     """Products banded low in carbohydrates and high in protein."""
-    return reports.low_carb_high_protein(nutrients_agg(spark, folder))
+    return reports.low_carb_high_protein(_nutrients_agg(_cat(spark, folder)))
 
 
 def low_calorie_high_protein(spark: SparkSession, folder: str) -> DataFrame:
     """Products banded low in calories and high in protein."""
-    return reports.low_calorie_high_protein(nutrients_agg(spark, folder))
+    return reports.low_calorie_high_protein(_nutrients_agg(_cat(spark, folder)))
 
 
 def allergen_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,26 +349,20 @@ def product_facets(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_facets(**_facet_tables(_cat(spark, folder)))
 
 
-def products_with_allergen(spark: SparkSession, folder: str, allergen: str | None = None,
-                           category: str | None = None, brand: str | None = None) -> DataFrame:
+def products_with_allergen(spark: SparkSession, folder: str, allergen: str = DEFAULT_ALLERGEN,
+                           category: str = "All", brand: str = "All") -> DataFrame:
     """Drill-down listing for one selection."""
-    sel = {**LISTING_SELECTION, **{k: v for k, v in
-                                   (("allergen", allergen), ("category", category),
-                                    ("brand", brand)) if v is not None}}
     facets = reports.product_facets(**_facet_tables(_cat(spark, folder)))
-    return reports.products_with_allergen(facets, sel["allergen"], sel["category"], sel["brand"])
+    return reports.products_with_allergen(facets, allergen, category, brand)
 
 
-def top_ingredients_with_allergen(spark: SparkSession, folder: str, allergen: str | None = None,
-                                  category: str | None = None, brand: str | None = None,
+def top_ingredients_with_allergen(spark: SparkSession, folder: str, allergen: str = DEFAULT_ALLERGEN,
+                                  category: str = "All", brand: str = "All",
                                   k: int = 10) -> DataFrame:
     """Top ingredient labels among the products one selection matches."""
-    sel = {**TOP_INGREDIENT_SELECTION, **{k_: v for k_, v in
-                                          (("allergen", allergen), ("category", category),
-                                           ("brand", brand)) if v is not None}}
     c = _cat(spark, folder)
-    chosen = reports.selected_products(**_facet_tables(c), allergen=sel["allergen"],
-                                       category=sel["category"], brand=sel["brand"])
+    chosen = reports.selected_products(**_facet_tables(c), allergen=allergen,
+                                       category=category, brand=brand)
     return reports.top_ingredients_with_allergen(chosen, c.product_ingredients, k)
 
 
@@ -387,12 +411,6 @@ def calorie_estimate_from_macros(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Jobs that write stored tables ---------------------------------------------------------
-def _store(spark: SparkSession):
-    from larder.plans.store import Store
-    from larder.session import fresh_location
-    return Store(spark, fresh_location(spark, "store"))
-
-
 def ingest_product_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One batch ingest run into a new store: rows appended per stored table."""
     from larder.plans import jobs

@@ -1,10 +1,9 @@
 """Stored tables: one Parquet folder per table under a root folder.
 
-``append`` adds files to a table, ``replace`` overwrites it whole. Tables
-that are merged into (read and rewritten by the same job) are kept as
-numbered snapshot folders, because Spark cannot overwrite a path it is
-reading in the same plan: the merge writes snapshot n + 1 from snapshot n,
-and readers take the highest complete snapshot.
+``append`` adds files to a table. ``replace`` writes a new numbered snapshot
+next to the one in use; readers take the highest complete snapshot, so a
+replace that fails midway leaves the table as it was, and a job may rewrite a
+table that it is reading.
 """
 
 from __future__ import annotations
@@ -48,21 +47,19 @@ class Store:
             return reader.parquet(f"{self.path(name)}/snapshot={max(snaps)}")
         return reader.parquet(self.path(name))
 
-    def read_or_empty(self, name: str, ddl: str) -> DataFrame:
-        if self.exists(name):
-            return self.read(name)
-        return self.spark.createDataFrame([], ddl)
-
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows, creating the table on first use."""
-        df.write.mode("append").parquet(self.path(name))
+        snaps = self._snapshot_numbers(name)
+        where = f"{self.path(name)}/snapshot={max(snaps)}" if snaps else self.path(name)
+        df.write.mode("append").parquet(where)
 
     def replace(self, name: str, df: DataFrame) -> int:
         """Replace the table whole; returns its new row count (read from the file footers)."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name)).count()
+        path = f"{self.path(name)}/snapshot={1 + max(self._snapshot_numbers(name, complete=False), default=-1)}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path).count()
 
-    def _snapshot_numbers(self, name: str) -> list[int]:
+    def _snapshot_numbers(self, name: str, complete: bool = True) -> list[int]:
         fs, jvm = self._fs()
         base = jvm.org.apache.hadoop.fs.Path(self.path(name))
         if not fs.exists(base):
@@ -70,18 +67,10 @@ class Store:
         numbers = []
         for status in fs.listStatus(base):
             match = re.fullmatch(r"snapshot=(\d+)", status.getPath().getName())
-            if match and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if match and (not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
                 numbers.append(int(match.group(1)))
         return numbers
 
-    def write_snapshot(self, name: str, df: DataFrame) -> int:
-        """Write the next snapshot of a merged table; returns its row count."""
-        snaps = self._snapshot_numbers(name)
-        nxt = (max(snaps) + 1) if snaps else 0
-        path = f"{self.path(name)}/snapshot={nxt}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path).count()
-
     def row_counts(self, names) -> DataFrame:
         """One row per table: table_name, rows (0 for a table never written)."""
         counts = [(n, self.read(n).count() if self.exists(n) else 0) for n in names]

@@ -21,14 +21,14 @@ ENVELOPE = "count STRING, page STRING, products ARRAY<STRING>"
 # non-numeric ids can be detected before they are stored as 64-bit integers.
 PRODUCT = (
     "id STRING, _id STRING, lang STRING, product_name STRING, "
-    "ingredients ARRAY<STRUCT<id: STRING, text: STRING>>, "
+    "ingredients ARRAY<STRING>, "
     "allergens_tags ARRAY<STRING>, brands_tags ARRAY<STRING>, categories_tags ARRAY<STRING>, "
     "nutriments MAP<STRING, STRING>, last_modified_t BIGINT"
 )
 
-# One ingredient element, with its sub-ingredients kept as JSON text for
-# unfolding trees of unknown depth.
-INGREDIENT_NODE = "id STRING, text STRING, ingredients ARRAY<STRING>"
+# One ingredient element. Elements are decoded one by one, so one that is not an
+# object (plain text, say) costs its own fields and not the whole list.
+INGREDIENT = "id STRING, text STRING"
 
 # Taxonomy documents. `sameAs` is text: a string stays as is, an array becomes
 # compact JSON text.

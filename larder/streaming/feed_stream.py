@@ -2,13 +2,8 @@
 
 Landed files hold rows of the raw feed table (fetch_id, page_no, fetched_at,
 landed_at, body) and arrive in ``landed_at`` order. A fetch delivered twice
-repeats its whole row, ``landed_at`` included, so copies share one event
-time: de-duplication keyed on ``fetch_id`` with a watermark on ``landed_at``
-remembers each id only for the watermark delay, which keeps its state
-bounded while still catching copies that land in different micro-batches.
-Copies that arrive after their id was forgotten are older than the
-watermark and are dropped as late, which is right for a copy. The delay
-must cover how far out of ``landed_at`` order files may land.
+repeats its row; each ``fetch_id`` is taken once across micro-batches, in
+whatever order files land.
 
 Exactly-once stored output: every micro-batch writes its rows to a folder
 named after its batch id, overwriting it, so a replayed batch (after a
@@ -27,7 +22,7 @@ from larder.operators import fetches as fetch_ops, normalize
 from larder.plans.jobs import LOG_COLUMNS, conform
 from larder.plans.store import Store
 
-DEDUP_DELAY = "1 day"
+DEDUP_DELAY = None
 DATA_AND_LOG = (*schemas.DATA_TABLES, "logging")
 
 
@@ -40,8 +35,15 @@ def landing_stream(spark: SparkSession, landing_path: str,
     return reader.parquet(landing_path)
 
 
-def distinct_fetches(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each fetch_id once across micro-batches (state bounded by the watermark delay)."""
+def distinct_fetches(stream: DataFrame, delay: str | None = DEDUP_DELAY) -> DataFrame:
+    """Each fetch_id once across micro-batches.
+
+    By default every id is remembered, so no fetch is lost however late its
+    file lands. A ``delay`` bounds the state for feeds that are known to land
+    in order; fetches later than that are then dropped.
+    """
+    if delay is None:
+        return stream.dropDuplicates(["fetch_id"])
     return stream.withWatermark("landed_at", delay).dropDuplicatesWithinWatermark(["fetch_id"])
 
 
@@ -73,7 +75,7 @@ def _run(query_df: DataFrame, checkpoint: str, handler, output_mode: str = "appe
 
 def ingest_incremental(spark: SparkSession, landing_path: str, store: Store, checkpoint: str,
                        max_files_per_trigger: int | None = None,
-                       delay: str = DEDUP_DELAY) -> DataFrame:
+                       delay: str | None = DEDUP_DELAY) -> DataFrame:
     """Ingest newly landed fetches into the six data tables and the log; safe to restart.
 
     Runs until the landing folder is drained, then returns table_name,
@@ -107,7 +109,7 @@ def ingest_incremental(spark: SparkSession, landing_path: str, store: Store, che
 
 
 def stream_page_audit(spark: SparkSession, landing_path: str, store: Store, checkpoint: str,
-                      max_files_per_trigger: int | None = None, delay: str = DEDUP_DELAY,
+                      max_files_per_trigger: int | None = None, delay: str | None = DEDUP_DELAY,
                       table: str = "page_audit_log") -> DataFrame:
     """Append each landed fetch's load counts and error flag to a stored audit log."""
     fetches = distinct_fetches(landing_stream(spark, landing_path, max_files_per_trigger), delay)
@@ -122,7 +124,7 @@ def stream_page_audit(spark: SparkSession, landing_path: str, store: Store, chec
 
 def stream_allergen_prevalence(spark: SparkSession, landing_path: str, store: Store,
                                checkpoint: str, max_files_per_trigger: int | None = None,
-                               delay: str = DEDUP_DELAY,
+                               delay: str | None = DEDUP_DELAY,
                                table: str = "allergen_prevalence_live") -> DataFrame:
     """Running distinct-product count per allergen tag, kept in streaming state.
 
@@ -146,7 +148,7 @@ def stream_allergen_prevalence(spark: SparkSession, landing_path: str, store: St
 
 def stream_fetches_per_hour(spark: SparkSession, landing_path: str, store: Store,
                             checkpoint: str, max_files_per_trigger: int | None = None,
-                            delay: str = DEDUP_DELAY,
+                            delay: str | None = DEDUP_DELAY,
                             table: str = "fetches_per_hour") -> DataFrame:
     """Hourly windows of fetched_at: fetches, failed fetches and products offered.
 

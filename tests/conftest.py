@@ -8,7 +8,10 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, ROOT)
+# Python workers that Spark starts must find the package too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +31,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
-
-
-def folder(data_dir: str, name: str) -> str:
-    return os.path.join(data_dir, name)

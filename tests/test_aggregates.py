@@ -10,7 +10,7 @@ import pytest
 from larder.operators import prevalence, ranking
 from larder.plans.catalogue import Catalogue
 from model import Model, close
-from conftest import folder
+from table_folders import folder
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])

@@ -8,7 +8,7 @@ import pytest
 
 from larder.operators import reports
 from larder.plans.catalogue import Catalogue
-from conftest import folder
+from table_folders import folder
 
 
 @pytest.fixture(scope="module")

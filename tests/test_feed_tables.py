@@ -9,7 +9,7 @@ import pytest
 
 from larder.plans.catalogue import Catalogue
 from model import Model
-from conftest import folder
+from table_folders import folder
 
 FOLDERS = ["odd", "sf0.001", "sf0.01"]
 

@@ -7,7 +7,7 @@ import inspect
 import pytest
 
 from larder.plans import queries
-from conftest import folder
+from table_folders import folder
 
 # Queries that write stored tables run jobs when called; their plans are covered
 # by the operators they share with the lazy queries.

@@ -10,7 +10,7 @@ import pytest
 
 from larder.plans import queries
 from larder.plans.reference_sql import available, reference_sql
-from conftest import folder
+from table_folders import folder
 
 TABLES = ("feed_pages", "taxonomy_docs", "report_requests")
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from larder.llm.components import saved
 from larder.llm.documents import attach
 
-ORDER = 7
+ORDER = 6
 SHARED_DISCOUNT = 0.75
 CLASS_DISCOUNT = 2.0
 STRONGEST = 3
@@ -110,7 +110,7 @@ def _evidence(text: str, model: RatioModel, known: dict[str, float]) -> tuple[fl
     words = text.lower().split()
     if not words:
         return 0.0, 0.0, 0.0
-    for word in set(words) - known.keys():
+    for word in set(words).difference(known):
         known[word] = model.ratio(word)
     ratios = np.fromiter(map(known.__getitem__, words), float, len(words))
     top = np.partition(ratios, -STRONGEST)[-STRONGEST:] if len(ratios) > STRONGEST else ratios
@@ -145,7 +145,7 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarra
     return weights
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 8000,
+def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 3000,
                    threshold: float = 0.3, text: str = "text") -> DataFrame:
     """Add a toxicity ``score`` from 0 to 1 and ``predicted``, 1 from the threshold on.
 
@@ -178,6 +178,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 800
                      {"strong": "strong", "mean": "mean", "size": "size"})
     table = seen_as.select("strong", "mean", "size", "toxic").toPandas().to_numpy(float)
     weights = _fit_logistic(table[:, :3], table[:, 3]).tolist()
+    halves.destroy()
+    del halves
     whole = spark.sparkContext.broadcast([
         (tag + 2, RatioModel(spelled, n[0, 0] + n[1, 0], n[0, 1] + n[1, 1]))])
     held = "__evidence"

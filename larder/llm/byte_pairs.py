@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -25,10 +26,11 @@ from pyspark.sql import functions as F
 from larder.llm.documents import attach
 from larder.llm.word_split import SPACED_WORDS, UNUSUAL
 
-#: Nodes and words a Python worker remembers before it starts afresh. Results
-#: do not depend on them; they only bound its memory.
-MAX_NODES = 500_000
-MAX_WORDS = 300_000
+#: Nodes, words and token pairs a Python worker remembers before it starts
+#: afresh. Results do not depend on them; they only bound its memory.
+MAX_NODES = 1_500_000
+MAX_WORDS = 600_000
+MAX_PAIRS = 400_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -111,7 +113,7 @@ class TrieEncoder:
             return True
         key = (before, token)
         if key not in self._beside:
-            if len(self._beside) > MAX_NODES:
+            if len(self._beside) > MAX_PAIRS:
                 self._beside.clear()
             rank = self._ranks.get
             self._beside[key] = not any(
@@ -123,24 +125,24 @@ class TrieEncoder:
 
     def _insert(self, word: bytes) -> bytes:
         """Walk the word into the trie and return its ids as little-endian 32-bit integers."""
-        path = [0]
+        edges, last, path, node = self._edges, self._last, [0], 0
         for depth, byte in enumerate(word, start=1):
-            edge = path[-1] << 8 | byte
-            node = self._edges.get(edge)
+            edge = node << 8 | byte
+            node = edges.get(edge)
             if node is None:
                 for start in range(max(0, depth - self._longest), depth):
                     token = word[start:depth]
-                    if token in self._reached and self._may_follow(self._last[path[start]], token):
+                    if token in self._reached and self._may_follow(last[path[start]], token):
                         break
-                node = self._edges[edge] = len(self._last)
-                self._last.append(token)
+                node = edges[edge] = len(last)
+                last.append(token)
             path.append(node)
         out, depth = [], len(word)
         while depth:
             token = self._last[path[depth]]
             out.append(self.ids[token])
             depth -= len(token)
-        return np.array(out[::-1], "<u4").tobytes()
+        return struct.pack(f"<{len(out)}I", *reversed(out))
 
     def _split(self, text: str) -> list[str]:
         if UNUSUAL.search(text):
@@ -169,9 +171,8 @@ class TrieEncoder:
         if len(self._last) > MAX_NODES or len(self._words) > MAX_WORDS:
             self._forget()
         known = self._words
-        fresh = {word for sections in cut for words, _ in sections for word in words
-                 if word not in known}
-        for word in sorted(fresh):
+        met = set().union(*(words for sections in cut for words, _ in sections))
+        for word in sorted(met.difference(known)):
             known[word] = self._insert(word.encode())
         return [b"".join(b"".join(map(known.__getitem__, words)) + after
                          for words, after in sections) for sections in cut]

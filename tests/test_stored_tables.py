@@ -52,9 +52,7 @@ def test_later_files_are_seen_in_the_same_session(spark, tmp_path):
     def loaded() -> tuple[int, int]:
         store = Store(spark, f"{folder}/store-{uuid.uuid4().hex}")
         jobs.ingest_product_pages(tables.read_feed_pages(spark, folder), store)
-        return store.read("products").count(), queries.catalogue_product_total(spark, folder).first()["distinct_products"] \
-            if "distinct_products" in queries.catalogue_product_total(spark, folder).columns \
-            else queries.catalogue_product_total(spark, folder).first()[0]
+        return store.read("products").count(), queries.catalogue_product_total(spark, folder).first()["products"]
 
     assert loaded() == (1, 1)
     feed(spark, [page(product("2"))], first=2).write.mode("append").parquet(f"{folder}/feed_pages.parquet")

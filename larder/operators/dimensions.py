@@ -9,7 +9,7 @@ the document bodies never move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder import schemas
@@ -109,3 +109,33 @@ def taxonomy_duplicate_ids(taxonomy_docs: DataFrame) -> DataFrame:
             .agg(F.count("*").cast("int").alias("copies"),
                  F.count_distinct("products").cast("int").alias("distinct_counts"))
             .where(F.col("copies") > 1))
+
+
+def taxonomy_snapshot_changes(taxonomy_docs: DataFrame) -> DataFrame:
+    """Tags that differ between the two latest snapshots of each taxonomy.
+
+    Columns: taxonomy, tag_id, change ('added', 'removed' or 'changed'),
+    old_name, new_name, old_products, new_products. Of an id listed several
+    times in a snapshot the least name and the greatest count are compared. A
+    taxonomy with a single snapshot gives no rows.
+    """
+    times = taxonomy_docs.select("taxonomy", "fetched_at").distinct()
+    by_age = Window.partitionBy("taxonomy").orderBy(F.col("fetched_at").desc())
+    latest = times.select("*", F.row_number().over(by_age).alias("age"),
+                          F.lead("fetched_at").over(by_age).isNotNull().alias("has_older"))
+    pair = latest.where((F.col("age") == 2) | ((F.col("age") == 1) & F.col("has_older"))).drop("has_older")
+    record = "ARRAY<STRUCT<id: STRING, name: STRING, products: INT>>"
+    body = F.from_json("body", f"tags {record}, nutrients {record}")
+    records = taxonomy_docs.join(pair, ["taxonomy", "fetched_at"]).select("taxonomy", "age", body.alias("body")).select(
+        "taxonomy", "age", F.inline(F.when(F.col("taxonomy") == "nutrients", F.col("body")["nutrients"])
+                                    .otherwise(F.col("body")["tags"])))
+    new, old = F.col("age") == 1, F.col("age") == 2
+    tags = records.where(F.col("id").isNotNull()).groupBy("taxonomy", F.col("id").alias("tag_id")).agg(
+        F.bool_or(old).alias("in_old"), F.bool_or(new).alias("in_new"),
+        F.min(F.when(old, F.col("name"))).alias("old_name"), F.min(F.when(new, F.col("name"))).alias("new_name"),
+        F.max(F.when(old, F.col("products"))).alias("old_products"),
+        F.max(F.when(new, F.col("products"))).alias("new_products"))
+    same = F.col("old_name").eqNullSafe(F.col("new_name")) & F.col("old_products").eqNullSafe(F.col("new_products"))
+    change = F.when(~F.col("in_old"), "added").when(~F.col("in_new"), "removed").when(~same, "changed")
+    return tags.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "taxonomy", "tag_id", "change", "old_name", "new_name", "old_products", "new_products")

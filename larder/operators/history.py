@@ -6,8 +6,8 @@ batches in any order, or replaying one, yields the same table. It is one
 grouped ``max`` of a struct, partially aggregated on each partition, so a
 product fetched a great many times never gathers its rows in one task.
 
-The name history marks a new version wherever a product's name differs from
-its previous occurrence in fetch order.
+The histories mark a new version wherever a product's name or nutrient value
+differs from its previous occurrence in fetch order.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.text import size_or_zero
+from larder.operators.ranking import RANKED_NUTRIENTS, numeric_value
 
 CURRENT_STATE = ("product_id BIGINT, product_name STRING, fetch_id BIGINT, "
                  "fetched_at TIMESTAMP, n_allergens INT, last_modified_t BIGINT, "
@@ -53,42 +54,56 @@ def current_state_view(state: DataFrame) -> DataFrame:
 def name_history(admitted: DataFrame) -> DataFrame:
     """product_id, product_name, valid_from, valid_to: one row per name version.
 
-    Occurrences are ordered by fetched_at, fetch_id, then array position. A
-    product fetched very often (a page polled all day) would put all its
-    occurrences in one task under a window per product, so the order is cut
-    into (product, UTC day) buckets: the previous occurrence is found inside
-    the bucket, or for a bucket's first occurrence in the previous bucket's
-    summary (one row per product and day, so per product at most the days of
-    the feed). The next version's start is found the same way.
+    Occurrences are ordered by fetched_at, fetch_id, then array position.
     """
-    occ = admitted.where(F.col("product_id").isNotNull()).select(
-        "product_id", F.col("v")["product_name"].alias("product_name"), "fetched_at", "fetch_id",
-        "position", F.to_date("fetched_at").alias("_day"))
-    order = ["fetched_at", "fetch_id", "position"]
-    in_bucket = Window.partitionBy("product_id", "_day").orderBy(*order)
-    occ = occ.withColumn("_prev", F.lag(F.struct(F.col("product_name").alias("n")), 1).over(in_bucket))
-    # Last name of each (product, day), and of the product's previous day.
-    last = occ.groupBy("product_id", "_day").agg(
-        F.max(F.struct(*order, "product_name")).alias("_last"))
-    last = last.withColumn("_prev_day", F.lag(
-        F.struct(F.col("_last")["product_name"].alias("n")), 1).over(
-        Window.partitionBy("product_id").orderBy("_day")))
-    last = last.select(F.col("product_id").alias("_lp"), F.col("_day").alias("_ld"), "_prev_day")
-    occ = occ.join(last, (F.col("product_id") == F.col("_lp")) & (F.col("_day") == F.col("_ld")))
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_day"))
-    starts = occ.where(prev.isNull() | ~_same_name(prev["n"], F.col("product_name"))).select(
-        "product_id", "product_name", "fetched_at", "fetch_id", "position", "_day")
-    # Next version's start: inside the bucket, else the first start of a later day.
-    starts = starts.withColumn("_next", F.lead("fetched_at", 1).over(
-        Window.partitionBy("product_id", "_day").orderBy(*order)))
-    first = starts.groupBy("product_id", "_day").agg(F.min("fetched_at").alias("_first"))
-    first = first.withColumn("_next_day", F.lead("_first", 1).over(
-        Window.partitionBy("product_id").orderBy("_day")))
-    first = first.select(F.col("product_id").alias("_fp"), F.col("_day").alias("_fd"), "_next_day")
-    out = starts.join(first, (F.col("product_id") == F.col("_fp")) & (F.col("_day") == F.col("_fd")))
-    return out.select("product_id", "product_name", F.col("fetched_at").alias("valid_from"),
-                      F.coalesce("_next", "_next_day").alias("valid_to"))
-
-
-def _same_name(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
+    occurrences = admitted.where(F.col("product_id").isNotNull()).select(
+        "product_id", F.col("v")["product_name"].alias("product_name"), "fetched_at", "fetch_id", "position")
+    return _versions(occurrences, ["product_id"], "product_name", ["fetched_at", "fetch_id", "position"])
+
+
+def nutrient_history(admitted: DataFrame) -> DataFrame:
+    """Versions of each product's carbohydrate, protein and calorie values per serving.
+
+    Columns: product_id, nutrient_name, value, valid_from, valid_to. Of several
+    occurrences at one time the last by fetch_id and array position counts. An
+    amount that is missing or not number text is null. A product that never had
+    a value for a nutrient has no rows for it.
+    """
+    amounts = F.struct(*[F.try_element_at(F.col("v")["nutriments"], F.lit(name)).alias(name)
+                         for name in RANKED_NUTRIENTS])
+    occurrences = admitted.where(F.col("product_id").isNotNull()).groupBy("product_id", "fetched_at").agg(
+        F.max(F.struct("fetch_id", "position", amounts.alias("amounts")))["amounts"].alias("amounts"))
+    values = F.array(*[F.struct(F.lit(name).alias("nutrient_name"),
+                                numeric_value(F.col("amounts")[name], "null").alias("value"))
+                       for name in RANKED_NUTRIENTS])
+    keys = ["product_id", "nutrient_name"]
+    rows = occurrences.select("product_id", "fetched_at", F.inline(values))
+    known = rows.where(F.col("value").isNotNull()).select(*keys).distinct()
+    return _versions(rows.join(known, keys, "left_semi"), keys, "value", ["fetched_at"])
+
+
+def _versions(occurrences: DataFrame, keys: list[str], value: str, order: list[str]) -> DataFrame:
+    """Keys, value, valid_from and valid_to: a version starts where the value differs from the one before.
+
+    ``order`` starts with fetched_at. A product fetched very often (a page
+    polled all day) would put all its occurrences in one task under a window
+    per product, so the order is cut into (keys, UTC day) buckets: the previous
+    occurrence is found inside the bucket, or for a bucket's first occurrence in
+    the previous bucket's summary (one row per product and day). The next
+    version's start is found the same way.
+    """
+    bucket = [*keys, "_day"]
+    in_bucket = Window.partitionBy(*bucket).orderBy(*order)
+    over_days = Window.partitionBy(*keys).orderBy("_day")
+    occ = occurrences.withColumn("_day", F.to_date("fetched_at"))
+    occ = occ.withColumn("_prev", F.lag(F.struct(F.col(value).alias("n")), 1).over(in_bucket))
+    last = occ.groupBy(*bucket).agg(F.max(F.struct(*order, value)).alias("_last"))
+    last = last.select(*bucket, F.lag(F.struct(F.col("_last")[value].alias("n")), 1).over(over_days).alias("_prev_day"))
+    prev = F.coalesce("_prev", "_prev_day")
+    starts = occ.join(last, bucket).where(prev.isNull() | ~prev["n"].eqNullSafe(F.col(value)))
+    starts = starts.withColumn("_next", F.lead("fetched_at", 1).over(in_bucket))
+    # Outside the bucket, the next start is the first one of a later day.
+    first = starts.groupBy(*bucket).agg(F.min("fetched_at").alias("_first"))
+    first = first.select(*bucket, F.lead("_first", 1).over(over_days).alias("_next_day"))
+    return starts.join(first, bucket).select(
+        *keys, value, F.col("fetched_at").alias("valid_from"), F.coalesce("_next", "_next_day").alias("valid_to"))

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.text import is_number_text
+from larder.operators.repeat import repeated
 
 RANKED_NUTRIENTS = {"carbohydrates_serving": "carbs", "proteins_serving": "protein",
                     "energy-kcal_serving": "calories"}
@@ -141,13 +142,10 @@ def nutrient_percentiles(product_nutrients: DataFrame, products: DataFrame,
     ranks = nutrient_value_ranks(nutrient_side, product_side)
     ranked = _attach_ranks(nutrient_side, ranks)
     joined = ranked.join(product_side, "product_id")
-    # One output row per (nutrient row, product row) pair: expand each factor
-    # separately so no single array holds the product of both counts.
-    expanded = (joined.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int"))))
-                .withColumn("_p", F.explode(F.sequence(F.lit(1), F.col("p_rows").cast("int")))))
-    return expanded.select(
+    return repeated(joined.select(
         "product_id", "product_name", "nutrient_name", "nutrient_value", "value",
-        "percentile", band(F.col("percentile")).alias("indicator"))
+        "percentile", band(F.col("percentile")).alias("indicator"),
+        (F.col("n_rows") * F.col("p_rows")).alias("_rows")), "_rows")
 
 
 def nutrients_agg(product_nutrients: DataFrame, products: DataFrame,

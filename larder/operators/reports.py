@@ -6,10 +6,9 @@ product with no known allergen, category or brand never appears, even under
 ``All``, because the facets are inner joins.
 
 The facet join multiplies rows (allergens x categories x brands per product,
-times repeated loads). Only the listing itself builds that product. Counting
-queries work on per-product weights instead: the number of facet rows a
-product contributes under a selection is the product of its per-table match
-counts, so no fan-out is materialised.
+times repeated loads). All reports work on counts per product and name: the
+number of facet rows a product gives under a selection is the product of its
+counts. Only the listing itself repeats rows, after everything is joined.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from larder.functions.text import percent_text
 from larder.operators.ordering import ordered_positions, top_k
 from larder.operators.prevalence import distinct_products
+from larder.operators.repeat import repeated
 
 ALL = "All"
 # Marker that stands for "any known name" when a selection says All. It can
@@ -68,9 +68,35 @@ def low_calorie_high_protein(nutrients_agg_df: DataFrame) -> DataFrame:
         "product_name", "calories_per_serving", "protein_per_serving")
 
 
-def display_labels(df: DataFrame, labels: list[str]) -> DataFrame:
-    """Rename report columns by position to their display labels."""
-    return df.toDF(*labels)
+#: Column headings that report readers see, in the reports' column order without position.
+HEADINGS = {
+    "top_allergens": ["Allergen", "# Products", "% Products"],
+    "top_ingredients": ["Ingredient", "# Products", "% Products"],
+    "low_carb_high_protein": ["Product", "Carbs per Serving (g)", "Protein per Serving (g)"],
+    "low_calorie_high_protein": ["Product", "Calories per Serving", "Protein per Serving (g)"],
+    "products_with_allergen": ["Product", "Allergen", "Category", "Brand"],
+    "top_ingredients_with_allergen": ["Ingredient", "# Products"],
+}
+
+
+def with_headings(report: DataFrame, name: str) -> DataFrame:
+    """A report under its headings; a ranked one (at most k rows) in rank order."""
+    if "position" in report.columns:
+        report = report.coalesce(1).sortWithinPartitions("position").drop("position")
+    return report.toDF(*HEADINGS[name])
+
+
+def heading_counts(report: DataFrame, name: str) -> DataFrame:
+    """Per heading of a saved report: report, position, heading, rows, filled, distinct_values."""
+    columns = [F.col(f"`{c}`") for c in report.columns]
+    counts = report.agg(F.count("*").alias("rows"),
+                        *[F.count(c).alias(f"f{i}") for i, c in enumerate(columns)],
+                        *[F.count_distinct(c).alias(f"d{i}") for i, c in enumerate(columns)])
+    per_heading = F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(heading).alias("heading"), F.col("rows"),
+                 F.col(f"f{i}").alias("filled"), F.col(f"d{i}").alias("distinct_values"))
+        for i, heading in enumerate(report.columns)])
+    return counts.select(F.lit(name).alias("report"), F.inline(per_heading))
 
 
 def allergen_options(allergens_reference: DataFrame) -> DataFrame:
@@ -97,23 +123,35 @@ def brand_options(brands_reference: DataFrame, threshold: int = 500) -> DataFram
     return _options(brands_reference, "brand_name", threshold)
 
 
-def _named_bridge(bridge: DataFrame, tag_col: str, reference: DataFrame,
-                  name_col: str) -> DataFrame:
-    return bridge.join(reference.select(tag_col, name_col), tag_col).select("product_id", name_col)
+def _name_counts(bridge: DataFrame, tag_col: str, reference: DataFrame, name_col: str,
+                 count: str) -> DataFrame:
+    """Rows per (product, name) of a bridge joined to its lookup, null names included."""
+    named = bridge.where(F.col("product_id").isNotNull()).join(
+        reference.select(tag_col, name_col), tag_col)
+    return named.groupBy("product_id", name_col).agg(F.count("*").alias(count))
 
 
 def product_facets(products: DataFrame, product_allergens: DataFrame,
                    allergens_reference: DataFrame, product_categories: DataFrame,
                    categories_reference: DataFrame, product_brands: DataFrame,
                    brands_reference: DataFrame) -> DataFrame:
-    """Seven-table inner join: product_id, product_name, allergen_name, category_name, brand_name."""
-    allergens = _named_bridge(product_allergens, "allergen_id", allergens_reference, "allergen_name")
-    categories = _named_bridge(product_categories, "category_id", categories_reference,
-                               "category_name")
-    brands = _named_bridge(product_brands, "brand_id", brands_reference, "brand_name")
-    return (products.join(allergens, "product_id").join(categories, "product_id")
-            .join(brands, "product_id")
-            .select("product_id", "product_name", "allergen_name", "category_name", "brand_name"))
+    """Every product with its allergen, category and brand names, one row per combination.
+
+    Columns: product_id, product_name, allergen_name, category_name, brand_name.
+    Repeated loads of a product multiply its rows.
+    """
+    loads = products.where(F.col("product_id").isNotNull()).groupBy("product_id", "product_name").agg(
+        F.count("*").alias("_p"))
+    combined = (loads
+                .join(_name_counts(product_allergens, "allergen_id", allergens_reference,
+                                   "allergen_name", "_a"), "product_id")
+                .join(_name_counts(product_categories, "category_id", categories_reference,
+                                   "category_name", "_c"), "product_id")
+                .join(_name_counts(product_brands, "brand_id", brands_reference,
+                                   "brand_name", "_b"), "product_id"))
+    rows = combined.select("product_id", "product_name", "allergen_name", "category_name", "brand_name",
+                           (F.col("_p") * F.col("_a") * F.col("_c") * F.col("_b")).alias("_rows"))
+    return repeated(rows, "_rows")
 
 
 def products_with_allergen(facets: DataFrame, allergen: str, category: str = ALL,
@@ -169,9 +207,7 @@ def _name_weights(bridge: DataFrame, tag_col: str, reference: DataFrame,
     The ANY row of a product counts all its named rows (null names included),
     which is what a selection of ``All`` keeps.
     """
-    named = bridge.where(F.col("product_id").isNotNull()).join(
-        reference.select(tag_col, name_col), tag_col).groupBy("product_id", name_col).agg(
-        F.count("*").alias("w"))
+    named = _name_counts(bridge, tag_col, reference, name_col, "w")
     anyrow = named.groupBy("product_id").agg(F.sum("w").alias("w")).select(
         "product_id", F.lit(ANY_NAME).alias(name_col), "w")
     return named.where(F.col(name_col).isNotNull()).unionByName(anyrow)
@@ -200,16 +236,19 @@ def selection_matches(selections: DataFrame, products: DataFrame, product_allerg
     brand_w = _name_weights(product_brands, "brand_id", brands_reference, "brand_name")
     product_w = products.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.count("*").alias("pw"))
-    m = sel.join(allergen_w.withColumnRenamed("w", "aw"),
-                 F.col("sel_allergen") == F.col("allergen_name")).drop("allergen_name")
-    m = m.withColumn("_ck", _selection_key(F.col("sel_category"))).withColumn(
-        "_bk", _selection_key(F.col("sel_brand")))
-    cw = category_w.select("product_id", F.col("category_name").alias("_ck"), F.col("w").alias("cw"))
-    bw = brand_w.select("product_id", F.col("brand_name").alias("_bk"), F.col("w").alias("bw"))
-    m = m.join(cw, ["product_id", "_ck"]).join(bw, ["product_id", "_bk"])
-    m = m.join(product_w, "product_id")
-    return m.select("sel_allergen", "sel_category", "sel_brand", "product_id",
-                    (F.col("pw") * F.col("aw") * F.col("cw") * F.col("bw")).alias("rows"))
+    combined = (allergen_w.select("product_id", F.col("allergen_name").alias("sel_allergen"),
+                                  F.col("w").alias("aw"))
+                .join(category_w.select("product_id", F.col("category_name").alias("_ck"),
+                                        F.col("w").alias("cw")), "product_id")
+                .join(brand_w.select("product_id", F.col("brand_name").alias("_bk"),
+                                     F.col("w").alias("bw")), "product_id")
+                .join(product_w, "product_id"))
+    # One join on all three names: no selection meets products that only share its allergen.
+    keyed = sel.withColumns({"_ck": _selection_key(F.col("sel_category")),
+                             "_bk": _selection_key(F.col("sel_brand"))})
+    return keyed.join(combined, ["sel_allergen", "_ck", "_bk"]).select(
+        "sel_allergen", "sel_category", "sel_brand", "product_id",
+        (F.col("pw") * F.col("aw") * F.col("cw") * F.col("bw")).alias("rows"))
 
 
 def _request_selections(report_requests: DataFrame) -> DataFrame:
@@ -218,12 +257,6 @@ def _request_selections(report_requests: DataFrame) -> DataFrame:
         F.col("category_name").alias("sel_category"), F.col("brand_name").alias("sel_brand"))
 
 
-def _sel_join(requests: DataFrame, per_selection: DataFrame) -> DataFrame:
-    keys = ["sel_allergen", "sel_category", "sel_brand"]
-    return requests.join(per_selection, [requests[k].eqNullSafe(per_selection[k]) for k in keys]
-                         ).drop(*[per_selection[k] for k in keys])
-
-
 def request_match_counts(report_requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Per request: rows (listing rows, repeats counted) and products (distinct ids)."""
     requests = _request_selections(report_requests)
@@ -237,6 +270,46 @@ def request_match_counts(report_requests: DataFrame, tables: dict[str, DataFrame
                          F.coalesce("products", F.lit(0)).cast("bigint").alias("products"))
 
 
+def _plain(name: Column) -> Column:
+    """A name without outer spaces and in lower case."""
+    return F.lower(F.trim(name))
+
+
+def drilldown_requests_normalized(report_requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Answer selections whatever their case and outer spaces, and show the names they stand for.
+
+    Columns: request_id, allergen_names, category_names, brand_names (stored
+    names the selection matches, sorted; ``['All']`` where it switches the test
+    off), rows and products as in ``request_match_counts``.
+    """
+    kinds = {"allergen": "allergens_reference", "category": "categories_reference",
+             "brand": "brands_reference"}
+    requests = report_requests.select("request_id", *[
+        _plain(F.col(f"{kind}_name")).alias(f"{kind}_name") for kind in kinds])
+    for kind in ("category", "brand"):
+        name = F.col(f"{kind}_name")
+        requests = requests.withColumn(f"{kind}_name", F.when(name == ALL.lower(), ALL).otherwise(name))
+    plain = tables | {reference: tables[reference].withColumn(f"{kind}_name", _plain(F.col(f"{kind}_name")))
+                      for kind, reference in kinds.items()}
+    selections = requests.drop("request_id").distinct()
+    # Numbering selections by their own names lets repeated requests share one answer.
+    selections = selections.withColumn("request_id", F.struct(*selections.columns))
+    out = selections.join(request_match_counts(selections, plain), "request_id")
+    for kind, reference in kinds.items():
+        name = f"{kind}_name"
+        stored = tables[reference].where(F.col(name).isNotNull()).groupBy(_plain(F.col(name)).alias(name)).agg(
+            F.array_sort(F.collect_set(name)).alias("_stored"))
+        none = F.array().cast("array<string>")
+        found = F.coalesce("_stored", none)
+        if kind != "allergen":
+            found = F.when(F.col(name) == ALL, F.array(F.lit(ALL))).otherwise(found)
+        out = out.join(stored, name, "left").withColumn(f"{kind}_names", found).drop("_stored")
+    answers = out.select(F.col("request_id").alias("_selection"), "allergen_names", "category_names",
+                         "brand_names", "rows", "products")
+    asked = requests.select("request_id", F.struct(*[f"{kind}_name" for kind in kinds]).alias("_selection"))
+    return asked.join(answers, "_selection").drop("_selection")
+
+
 def drilldown_requests_batch(report_requests: DataFrame, tables: dict[str, DataFrame],
                              product_ingredients: DataFrame, k: int = 10) -> DataFrame:
     """Top-k ingredient labels for every logged selection: request_id, position, ingredient_name, n.

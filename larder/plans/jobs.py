@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from larder import schemas
 from larder.functions.text import size_or_zero
-from larder.operators import dimensions, history, prevalence, ranking
+from larder.operators import dimensions, history, prevalence, ranking, reports
 from larder.operators.fetches import is_admitted
 from larder.plans.catalogue import Catalogue
 from larder.plans.store import Store
+from larder.session import apply_recommended_conf
 
 LOG_COLUMNS = ["page", "products", "allergens", "ingredients", "nutrients", "error_processing"]
 
@@ -135,3 +136,39 @@ def product_name_history(feed_pages: DataFrame, store: Store,
     cat = Catalogue(feed_pages)
     store.replace(table, history.name_history(cat.admitted))
     return store.read(table)
+
+
+def product_nutrient_history(feed_pages: DataFrame, store: Store,
+                             table: str = "product_nutrient_history") -> DataFrame:
+    """Rebuild the stored nutrient history from all fetches and return it."""
+    store.replace(table, history.nutrient_history(Catalogue(feed_pages).admitted))
+    return store.read(table)
+
+
+def save_query_result(store: Store, query: str, table: str, types: list[str]) -> DataFrame:
+    """Run SQL text over the stored tables and replace ``table`` with its result.
+
+    The query names stored tables directly. ``types`` declares the result's
+    column types in order. A query that fails leaves the table as it was.
+    """
+    session = store.spark.newSession()  # keeps the table names out of the caller's session
+    apply_recommended_conf(session)
+    stored = Store(session, store.root)
+    for name in schemas.STORED:
+        if stored.exists(name):
+            stored.read(name).createOrReplaceTempView(name)
+    result = session.sql(query)
+    if len(types) != len(result.columns):
+        raise ValueError(f"{len(types)} column types for {len(result.columns)} columns")
+    stored.replace(table, result.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in zip(result.columns, types)]))
+    return store.read(table)
+
+
+def publish_reports(built: dict[str, DataFrame], store: Store) -> DataFrame:
+    """Save every report under its headings; returns what each saved column holds."""
+    counts = None
+    for name, report in built.items():
+        store.replace(name, reports.with_headings(report, name))
+        found = reports.heading_counts(store.read(name), name)
+        counts = found if counts is None else counts.unionByName(found)
+    return counts

@@ -10,13 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import (
-    approx, dimensions, fetches as fetch_ops, normalize, prevalence, quality, ranking, reports,
+    approx, crawl, dimensions, fetches as fetch_ops, normalize, prevalence, quality, ranking, reports,
 )
 from larder.plans.catalogue import Catalogue
+from larder.sources import tables
 
 #: Allergen of the drill-downs when the caller names none.
 DEFAULT_ALLERGEN = "Milk"
 
+#: Products that each brand has in each category, over the stored tables.
+BRAND_CATEGORY_COUNTS = """
+    SELECT category_name, brand_id, COUNT(DISTINCT product_id) AS products
+    FROM product_categories
+    JOIN product_brands USING (product_id)
+    JOIN categories_reference USING (category_id)
+    GROUP BY ALL
+"""
+
 
 def _cat(spark: SparkSession, folder: str, **kwargs) -> Catalogue:
     return Catalogue.from_folder(spark, folder, **kwargs)
@@ -69,7 +79,6 @@ def read_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_failed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Failed fetches with the first reason they fail."""
     from larder.plans import jobs
-    from larder.sources import tables
 
     return jobs.quarantine_failed_pages(tables.read_feed_pages(spark, folder), _store(spark))
 
@@ -379,6 +388,41 @@ def request_match_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.request_match_counts(c.report_requests, _facet_tables(c))
 
 
+def drilldown_requests_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches of every logged selection whatever its case and outer spaces."""
+    c = _cat(spark, folder)
+    return reports.drilldown_requests_normalized(c.report_requests, _facet_tables(c))
+
+
+def publish_dashboard(spark: SparkSession, folder: str, allergen: str = DEFAULT_ALLERGEN,
+                      category: str = "All", brand: str = "All") -> DataFrame:
+    """Save the six dashboard reports under their headings and summarise their columns."""
+    from larder.plans import jobs
+    selection = (allergen, category, brand)
+    built = {report.__name__: report(spark, folder) for report in (
+        top_allergens, top_ingredients, low_carb_high_protein, low_calorie_high_protein)}
+    built |= {report.__name__: report(spark, folder, *selection) for report in (
+        products_with_allergen, top_ingredients_with_allergen)}
+    return jobs.publish_reports(built, _store(spark))
+
+
+# Crawl and snapshots -----------------------------------------------------------------
+def landing_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files that ingest has not committed yet."""
+    return crawl.landing_backlog(tables.read_landing_log(spark, folder), tables.read_checkpoint_log(spark, folder),
+                                 tables.read_feed_pages(spark, folder))
+
+
+def crawl_health_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures, unusable answers, missed pages and answer times per day."""
+    return crawl.crawl_health_daily(tables.read_crawl_requests(spark, folder), _cat(spark, folder).fetches)
+
+
+def taxonomy_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags that the latest snapshot of each taxonomy adds, removes or changes."""
+    return dimensions.taxonomy_snapshot_changes(tables.read_taxonomy_docs(spark, folder))
+
+
 # Approximate and learned -------------------------------------------------------------
 def approx_distinct_products_per_tag(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct products per tag of each bridge."""
@@ -414,21 +458,18 @@ def calorie_estimate_from_macros(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_product_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One batch ingest run into a new store: rows appended per stored table."""
     from larder.plans import jobs
-    from larder.sources import tables
     return jobs.ingest_product_pages(tables.read_feed_pages(spark, folder), _store(spark))
 
 
 def refresh_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the five lookup tables in a new store: rows per table."""
     from larder.plans import jobs
-    from larder.sources import tables
     return jobs.refresh_dimensions(tables.read_taxonomy_docs(spark, folder), _store(spark))
 
 
 def refresh_aggregates(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest and refresh lookups into a new store, then rebuild the three aggregates."""
     from larder.plans import jobs
-    from larder.sources import tables
     store = _store(spark)
     jobs.ingest_product_pages(tables.read_feed_pages(spark, folder), store)
     jobs.refresh_dimensions(tables.read_taxonomy_docs(spark, folder), store)
@@ -438,17 +479,33 @@ def refresh_aggregates(spark: SparkSession, folder: str) -> DataFrame:
 def merge_products_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all fetches into a new keyed current-state table and return it."""
     from larder.plans import jobs
-    from larder.sources import tables
     return jobs.merge_products_latest(tables.read_feed_pages(spark, folder), _store(spark))
 
 
 def product_name_history(spark: SparkSession, folder: str) -> DataFrame:
     """Build the stored name history in a new store and return it."""
     from larder.plans import jobs
-    from larder.sources import tables
     return jobs.product_name_history(tables.read_feed_pages(spark, folder), _store(spark))
 
 
+def product_nutrient_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the stored history of nutrient values in a new store and return it."""
+    from larder.plans import jobs
+    return jobs.product_nutrient_history(tables.read_feed_pages(spark, folder), _store(spark))
+
+
+def save_query_result(spark: SparkSession, folder: str, query: str = BRAND_CATEGORY_COUNTS,
+                      table: str = "brand_category_counts",
+                      types: tuple[str, ...] = ("string", "string", "bigint")) -> DataFrame:
+    """Fill a new store, run a query over its tables and save the result as a table."""
+    from larder.plans import jobs
+    store = _store(spark)
+    jobs.ingest_product_pages(tables.read_feed_pages(spark, folder), store)
+    jobs.refresh_dimensions(tables.read_taxonomy_docs(spark, folder), store)
+    jobs.refresh_aggregates(store)
+    return jobs.save_query_result(store, query, table, list(types))
+
+
 def brand_nutrient_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Per brand and ranked nutrient, products in the low and high bands."""
     c = _cat(spark, folder)

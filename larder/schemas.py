@@ -11,6 +11,10 @@ FEED_PAGES = "fetch_id BIGINT, page_no INT, fetched_at TIMESTAMP, landed_at TIME
 TAXONOMY_DOCS = "doc_id BIGINT, taxonomy STRING, fetched_at TIMESTAMP, body STRING"
 REPORT_REQUESTS = ("request_id BIGINT, requested_at TIMESTAMP, allergen_name STRING, "
                    "brand_name STRING, category_name STRING")
+CRAWL_REQUESTS = ("crawl_id BIGINT, page_no INT, sent_at TIMESTAMP, duration_ms INT, status INT, "
+                  "fetch_id BIGINT")
+LANDING_LOG = "delivery_id BIGINT, fetch_id BIGINT, file_id BIGINT"
+CHECKPOINT_LOG = "entry_id BIGINT, batch_id BIGINT, file_id BIGINT, committed_at TIMESTAMP"
 
 # Page envelope. `count` and `page` are read as text so that bare and quoted
 # numbers both arrive; `products` keeps each element as JSON text so that key

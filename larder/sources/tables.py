@@ -29,3 +29,18 @@ def read_taxonomy_docs(spark: SparkSession, folder: str) -> DataFrame:
 def read_report_requests(spark: SparkSession, folder: str) -> DataFrame:
     """One row per drill-down selection made in the report."""
     return _read(spark, folder, "report_requests", schemas.REPORT_REQUESTS)
+
+
+def read_crawl_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per page request of the crawler, answered or not."""
+    return _read(spark, folder, "crawl_requests", schemas.CRAWL_REQUESTS)
+
+
+def read_landing_log(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per fetch delivered in a landed file."""
+    return _read(spark, folder, "landing_log", schemas.LANDING_LOG)
+
+
+def read_checkpoint_log(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file taken into an ingest batch; committed_at is null if the batch broke off."""
+    return _read(spark, folder, "checkpoint_log", schemas.CHECKPOINT_LOG)

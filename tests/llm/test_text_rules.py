@@ -73,6 +73,18 @@ def test_toxicity_of_odd_rows(spark):
     assert toxicity.score_toxicity(docs.where("doc_id < 0"), labelled.where("toxic > 5")).count() == 0
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # The insults and labels are made up for this test.
+    draw = random.Random(2)
+    insults = ["".join(draw.choices("bdgkmoruz", k=9)) for _ in range(24)]
+    plain = [" ".join(draw.choices(["river", "stone", "walks", "night", "table"], k=12)) for _ in range(150)]
+    rows = [(f"{a} {word} {b}", 1) for word in insults for a, b in zip(plain[:5], plain[5:])]
+    labelled = spark.createDataFrame([*rows, *((text, 0) for text in plain)], "text string, toxic int")
+    got = by_id(toxicity.score_toxicity(table(spark, [f"{plain[0]} {word}" for word in insults] + plain[:5]),
+                                        labelled, max_labelled=30))
+    assert min(got[i]["score"] for i in range(1, 25)) > max(got[i]["score"] for i in range(25, 30))
+
+
 def test_secrets_are_found_and_redacted(spark):
     draw = random.Random(5)
     # The credentials are made up for this test.

@@ -27,6 +27,8 @@ _CODES[[ord(c) for c in LETTERS]] = range(64)
 #: Letters of a fingerprint at one block size: as many as a machine word has bits.
 MAX_LETTERS = 64
 CONTEXT = 7
+#: Doubling the block size must keep this share of the borders; half of them stay on average.
+LEAST_KEPT = 0.3
 
 
 @lru_cache(maxsize=64)
@@ -40,12 +42,14 @@ def fingerprint(text: str) -> str:
     rolling ^= rolling >> np.uint32(15)
     rolling *= np.uint32(0x2C1B3C6D)
     rolling ^= rolling >> np.uint32(13)
+    rolling[rolling == 0] = 0xFFFFFFFF  # a run of NUL characters would be borders at every size
     # A border of block size 2**k is a hash below 2**(32 - k).
     step, ends = 0, np.arange(len(raw))
-    while len(ends) >= MAX_LETTERS + (len(ends) > 0 and ends[-1] == len(raw) - 1):
+    wider = ends[rolling < np.uint32(1 << 31)]
+    # Borders in a repeated passage vanish all at once; the size before that still tells the text's parts.
+    while len(ends) >= MAX_LETTERS + (len(ends) > 0 and ends[-1] == len(raw) - 1) and len(wider) >= LEAST_KEPT * len(ends):
         step += 1
-        ends = ends[rolling[ends] < np.uint32(1 << (32 - step))]
-    wider = ends[rolling[ends] < np.uint32(1 << (31 - step))]
+        ends, wider = wider, wider[rolling[wider] < np.uint32(1 << (31 - step))]
     return f"{1 << step}:{_letters(raw, ends)}:{_letters(raw, wider)}"
 
 
@@ -53,6 +57,8 @@ def _letters(raw: bytes, ends: np.ndarray) -> str:
     cuts = [0, *(ends + 1).tolist()]
     if cuts[-1] < len(raw):
         cuts.append(len(raw))
+    if len(cuts) > MAX_LETTERS + 1:  # the last letter stands for all that is left
+        cuts[MAX_LETTERS:] = [len(raw)]
     return "".join(LETTERS[zlib.crc32(raw[a:b]) & 63] for a, b in zip(cuts, cuts[1:]))
 
 

@@ -148,6 +148,16 @@ def test_next_text_and_fingerprints(spark):
         assert 0 <= got[i]["near_next"] <= 1 and (edited != text or got[i]["near_edited"] == 1)
 
 
+def test_fingerprints_of_repeated_passages():
+    draw = random.Random(4)
+    passage, other = ("".join(draw.choices("abcdefghij klmnop", k=n)) for n in (60, 2000))
+    text = passage * 100
+    assert fingerprints.likeness([fingerprints.fingerprint(text)],
+                                 [fingerprints.fingerprint(text[:4000] + other)])[0] > 0.5
+    for run in ("\0" * 70, "x" + "\0" * 500 + passage, "z" * 3000):
+        assert all(len(letters) <= 64 for letters in fingerprints.fingerprint(run).split(":")[1:])
+
+
 def test_edit_distance_over_pairs():
     draw = random.Random(8)
     left, right = (["".join(draw.choices("ABC/", k=draw.choice([0, 1, 5, 63, 64]))) for _ in range(200)] for _ in "ab")

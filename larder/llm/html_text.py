@@ -24,7 +24,9 @@ _TOKEN = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>"
     r"|(?P<text>[^<]+|<)", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_UNSEEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]*+)))?""")
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_UNSEEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -173,6 +175,16 @@ def _close(open_: list[Element]) -> None:
         parent.items.extend(items)
 
 
+def _hides(attrs: str) -> bool:
+    """Whether an element's attributes keep it from being shown."""
+    if not _MAY_HIDE.search(attrs):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attrs):
+        values.setdefault(name.lower(), "".join(value))  # of repeated attributes the first counts
+    return "hidden" in values or _UNSEEN_STYLE.search(unescape(values.get("style", ""))) is not None
+
+
 def visible_text(html: str) -> str:
     """The text of a page as a browser shows it."""
     open_, at, kept = [Element("")], 0, 0  # kept: open elements that keep white space
@@ -212,8 +224,7 @@ def visible_text(html: str) -> str:
             elif tag == "hr":
                 open_[-1].items.append(Block([], True))
             continue
-        attrs = token["attrs"]
-        element = Element(tag, tag in UNSEEN or bool(attrs) and _UNSEEN.search(attrs) is not None)
+        element = Element(tag, tag in UNSEEN or _hides(token["attrs"]))
         open_.append(element)
         if tag in RAW:
             end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I).search(html, at)

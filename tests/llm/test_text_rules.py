@@ -22,6 +22,14 @@ def test_visible_text():
     assert html_text.visible_text("<div>" * 5000 + "x") == "x"
 
 
+def test_only_hiding_attributes_hide():
+    shown = ("title='The hidden costs'", 'class="menu hidden wide"', "data-hidden=1", "title=\"style='display:none'\"",
+             "style='color: red' data-style='display: none'", "style='x-display:none'")
+    unseen = ("hidden", "class=a HIDDEN=''", "id='x'hidden", "style=display:none", 'style="color: red; visibility : hidden"')
+    assert [html_text.visible_text(f"<div {a}>x</div>") for a in shown] == ["x"] * len(shown)
+    assert [html_text.visible_text(f"<div {a}>x</div>") for a in unseen] == [""] * len(unseen)
+
+
 def test_page_rows(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p>x")], "page_id long, html string")
     out = {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}

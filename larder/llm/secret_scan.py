@@ -97,13 +97,17 @@ def scan_column(docs: DataFrame, labelled: DataFrame | None = None, max_texts: i
 
     ``labelled`` holds findings as (value, before, after, label). Without it,
     findings in ``docs`` are labelled by what their own text says about them.
-    The forest learns from at most ``max_findings`` findings and its dictionary
-    from at most ``max_texts`` texts; both are bounded samples in hash order.
+    The forest learns from at most ``max_findings`` different findings, half of
+    them from each label where there are enough, and its dictionary from at
+    most ``max_texts`` texts; both are bounded samples in hash order.
     """
     if labelled is None:
         labelled = docs.where(F.col(text).rlike(CANDIDATE)).select(
             F.explode(_candidates(F.col(text))).alias("found")).select("found.*", label_findings(F.col("found")).alias("label"))
-    sample = saved(labelled.orderBy(F.xxhash64("value", "before")).limit(max_findings))
+    different = saved(labelled.select("value", "before", "after", "label").distinct())
+    secret, other = (different.where(is_secret).orderBy(F.xxhash64("value", "before", "after")).limit(max_findings // 2)
+                     for is_secret in (F.col("label") > 0, F.col("label") <= 0))
+    sample = saved(secret.unionByName(other))
     dictionary = learn_dictionary(docs.select(F.col(text).alias("text")).where("text is not null")
                                   .orderBy(F.xxhash64("text")).limit(max_texts))
     found = F.struct("value", "before", "after")

@@ -93,6 +93,17 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert min(got[i]["score"] for i in range(1, 25)) > max(got[i]["score"] for i in range(25, 30))
 
 
+def test_copies_of_a_labelled_text_leave_room_for_others(spark):
+    # The labels are made up for this test.
+    texts = spark.createDataFrame([(f"stone river {i}",) for i in range(40)], "text string")
+    first, *others = [r["text"] for r in texts.orderBy(F.xxhash64("text")).collect()]
+    rows = [(first, 0)] * 60 + [(text + " zorgblat", 1) for text in others] + [(text, 0) for text in others]
+    scored = toxicity.score_toxicity(table(spark, [first, first + " zorgblat"]),
+                                     spark.createDataFrame(rows, "text string, toxic int"), max_labelled=20)
+    got = by_id(scored)
+    assert got[1]["score"] < got[2]["score"]
+
+
 def test_secrets_are_found_and_redacted(spark):
     draw = random.Random(5)
     # The credentials are made up for this test.
@@ -106,3 +117,16 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean[2]["text"] == 'some words api_token = "<secret>" and more'
     assert clean[1]["text"] == texts[0] and clean[41]["text"] is None and clean[42]["text"] == ""
     assert secret_scan.find_secrets(docs.where("doc_id < 0")).count() == 0
+
+
+def test_copies_of_a_finding_leave_room_for_others(spark):
+    # The findings are made up for this test.
+    keys = spark.range(60).select(F.sha1(F.col("id").cast("string")).alias("value"), F.lit("").alias("before"),
+                                  F.lit("").alias("after"), F.lit(1.0).alias("label"))
+    first = keys.orderBy(F.xxhash64("value", "before")).limit(1)
+    hosts = spark.range(60).select(F.format_string("host%d.example.com/page", "id").alias("value"), F.lit("").alias("before"),
+                                   F.lit("").alias("after"), F.lit(0.0).alias("label"))
+    labelled = keys.unionByName(hosts).unionByName(first.crossJoin(spark.range(200)).drop("id"))
+    docs = table(spark, ["see host7.example.com/page now"])
+    score = docs.select(secret_scan.scan_column(docs, labelled, max_findings=40)[0]["score"]).first()[0]
+    assert score < 0.5

@@ -17,12 +17,26 @@ from pyspark.sql import functions as F
 from larder.llm.components import saved
 
 _BODY = r"[A-Za-z0-9_+/=~.\-]"
-#: At least 16 characters of keys and tokens, one of them a digit.
-CANDIDATE = rf"(?<!{_BODY})(?=[A-Za-z_+/=~.\-]*+[0-9]){_BODY}{{16,}}"
 CREDENTIAL_WORDS = "token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|credential|bearer"
+_BREAK = r"(?:\s|\\[nr])*+"
+#: A private key from its first line to its last, or as far as it goes.
+KEY_BLOCK = (r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+             rf"(?:{_BREAK}[A-Za-z-]++: [^\n\\]*+)*+(?:{_BREAK}[A-Za-z0-9+/=]{{16,}}+)*+"
+             rf"(?:{_BREAK}[A-Za-z0-9+/=]*+{_BREAK}-----END [A-Z0-9 ]*-----)?")
+#: A name that says what its value is, up to the value.
+_NAMING = rf"(?i:{CREDENTIAL_WORDS})[\w\-]*+[\"']?\s*+(?:=>|=|:)\s*+[\"']?"
+#: What is given to such a name, however short.
+_NAMED = rf"(?<![\w.\-])([\w.\-]{{0,60}}?{_NAMING})([^\s\"'<>,;(){{}}\[\]]{{4,}}+)(?![\w(])"
+#: At least 16 characters of keys and tokens, one of them a digit.
+_LONG = rf"(?<!{_BODY})(?=[A-Za-z_+/=~.\-]*+[0-9]){_BODY}{{16,}}"
+CANDIDATE = rf"({KEY_BLOCK})|{_NAMED}|({_LONG})"
 #: A value given to a name that says what it is.
-ASSIGNED = rf"(?i)(?:{CREDENTIAL_WORDS})[\w\-]*[\"']?\s*(?:=|:|=>)\s*[\"']?$"
-FEATURES = ("length", "transitions", "coverage", "path", "credential_before", "quoted", "word_before", "word_after")
+ASSIGNED = rf"{_NAMING}$"
+#: Keys and tokens that their issuers give a form of their own.
+KNOWN_FORMS = (r"^(?:-----BEGIN |(?:AKIA|ASIA)[0-9A-Z]{16}$|gh[pousr]_[0-9A-Za-z]{36}|github_pat_\w{22}|glpat-[\w\-]{20}"
+               r"|xox[abeprs]-[0-9A-Za-z\-]{10}|AIza[\w\-]{35}$|[sr]k_live_[0-9A-Za-z]{16}|sk-[\w\-]{20}"
+               r"|eyJ[\w\-]+\.eyJ[\w\-]+\.)")
+FEATURES = ("length", "transitions", "coverage", "path", "quoted", "word_before", "word_after")
 CONTEXT = 40
 _OPEN, _CLOSE = "\x01", "\x02"
 
@@ -30,7 +44,7 @@ _OPEN, _CLOSE = "\x01", "\x02"
 def _candidates(text: Column) -> Column:
     """Array of (value, before, after) for each candidate in a text."""
     plain = F.translate(F.coalesce(text, F.lit("")), _OPEN + _CLOSE, "  ")
-    parts = F.split(F.regexp_replace(plain, CANDIDATE, f"{_OPEN}$0{_CLOSE}"), _OPEN)
+    parts = F.split(F.regexp_replace(plain, CANDIDATE, f"$2{_OPEN}$1$3$4{_CLOSE}"), _OPEN)
     found = F.transform(
         F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))),
         lambda part, i: F.struct(
@@ -51,7 +65,6 @@ def _features(found: Column, dictionary: str) -> dict[str, Column]:
         "transitions": F.length(kinds) / length,
         "coverage": 1 - F.length(F.regexp_replace(F.lower(value), dictionary, "")) / length,
         "path": (value.rlike(r"[./]") | before.rlike(r"[/\\@]$")).cast("double"),
-        "credential_before": before.rlike(ASSIGNED).cast("double"),
         "quoted": (before.rlike("[\"'`]$") & after.rlike("^[\"'`]")).cast("double"),
         "word_before": before.rlike(r"\p{L}\s*$").cast("double"),
         "word_after": after.rlike(r"^\s*\p{L}").cast("double"),
@@ -59,8 +72,15 @@ def _features(found: Column, dictionary: str) -> dict[str, Column]:
 
 
 def label_findings(found: Column) -> Column:
-    """1 for a candidate that its text itself names as a credential, else 0."""
-    return (found["before"].rlike(ASSIGNED) & ~found["value"].rlike(r"(?i)example|x{6}|0{8}|changeme")).cast("double")
+    """1 for a candidate that its form or its own text shows to be a credential, else 0.
+
+    A plain word after a credential name counts only in quotes or right after
+    ``=``: prose such as "password: please ask" gives no secret away.
+    """
+    value, before = found["value"], found["before"]
+    telling = value.rlike(r"[^A-Za-z.!?:]") | before.rlike("[\"'=]$")
+    shown = (before.rlike(ASSIGNED) & telling) | before.rlike(r"(?i)\bbearer\s+$") | value.rlike(KNOWN_FORMS)
+    return (shown & ~value.rlike(r"(?i)example|x{6}|0{8}|changeme")).cast("double")
 
 
 def learn_dictionary(texts: DataFrame, words: int = 300) -> str:
@@ -96,12 +116,14 @@ def scan_column(docs: DataFrame, labelled: DataFrame | None = None, max_texts: i
     """Array of (value, before, score) for the candidates of each text.
 
     ``labelled`` holds findings as (value, before, after, label). Without it,
-    findings in ``docs`` are labelled by what their own text says about them.
+    findings in ``docs`` are labelled by what their form and text say about
+    them; those shown to be secrets score 1 and the forest judges the others.
     The forest learns from at most ``max_findings`` different findings, half of
     them from each label where there are enough, and its dictionary from at
     most ``max_texts`` texts; both are bounded samples in hash order.
     """
-    if labelled is None:
+    by_text = labelled is None
+    if by_text:
         labelled = docs.where(F.col(text).rlike(CANDIDATE)).select(
             F.explode(_candidates(F.col(text))).alias("found")).select("found.*", label_findings(F.col("found")).alias("label"))
     different = saved(labelled.select("value", "before", "after", "label").distinct())
@@ -126,9 +148,10 @@ def scan_column(docs: DataFrame, labelled: DataFrame | None = None, max_texts: i
 
     with_features = F.transform(_candidates(F.col(text)), lambda c: F.struct(
         c["value"].alias("value"), c["before"].alias("before"),
+        (label_findings(c) if by_text else F.lit(0.0)).alias("shown"),
         F.struct(*[x.alias(n) for n, x in _features(c, dictionary).items()]).alias("features")))
     return F.transform(with_features, lambda c: F.struct(
-        c["value"].alias("value"), c["before"].alias("before"), score(c["features"]).alias("score")))
+        c["value"].alias("value"), c["before"].alias("before"), F.greatest(c["shown"], score(c["features"])).alias("score")))
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5,
@@ -146,5 +169,10 @@ def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold
                    mark: str = "<secret>", text: str = "text") -> DataFrame:
     """Put a mark in place of every secret in a text; other columns and texts stay as they are."""
     secrets = F.filter(scan_column(docs, labelled, text=text), lambda c: c["score"] >= threshold)
-    cleaned = F.aggregate(secrets, F.col(text), lambda t, c: F.replace(t, c["value"], F.lit(mark)))
+    # A short value may be part of other words, so it is replaced only after its name; long ones go first.
+    places = F.array_sort(F.transform(secrets, lambda c: F.struct(
+        (-F.length(c["value"])).alias("order"), c["value"].alias("value"),
+        F.when(F.length(c["value"]) < 16, F.regexp_extract(c["before"], ASSIGNED, 0)).otherwise("").alias("name"))))
+    cleaned = F.aggregate(places, F.col(text), lambda t, c: F.replace(
+        t, F.concat(c["name"], c["value"]), F.concat(c["name"], F.lit(mark))))
     return docs.withColumn(text, F.when(F.col(text).rlike(CANDIDATE), cleaned).otherwise(F.col(text)))

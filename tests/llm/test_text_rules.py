@@ -119,6 +119,20 @@ def test_secrets_are_found_and_redacted(spark):
     assert secret_scan.find_secrets(docs.where("doc_id < 0")).count() == 0
 
 
+def test_secrets_of_other_forms(spark):
+    # All credentials here are made up for this test.
+    draw = random.Random(6)
+    block = "\n".join(["-----BEGIN RSA PRIVATE KEY-----", *("".join(draw.choices("abcXYZ0189+/", k=64)) for _ in range(12)),
+                       "Zm9v==", "-----END RSA PRIVATE KEY-----"])
+    bearer = "".join(draw.choices("abcdefXYZ0189", k=32))
+    texts = ["AKIA" + "Q7" * 8, f"Authorization: Bearer {bearer}", f"keep\n{block}\nthis", "password: hunt3r in hunt3rs' words",
+             'db_password = "letmein"', "password: please ask", *(f"see host{i}.example.com/page{i}" for i in range(30))]
+    clean = by_id(secret_scan.redact_secrets(table(spark, texts)))
+    assert [clean[i]["text"] for i in range(1, len(texts) + 1)] == [
+        "<secret>", "Authorization: Bearer <secret>", "keep\n<secret>\nthis", "password: <secret> in hunt3rs' words",
+        'db_password = "<secret>"', *texts[5:]]
+
+
 def test_copies_of_a_finding_leave_room_for_others(spark):
     # The findings are made up for this test.
     keys = spark.range(60).select(F.sha1(F.col("id").cast("string")).alias("value"), F.lit("").alias("before"),

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import (byte_pairs, fingerprints, html_text, packing, repetition, secret_scan,
-                        shared_passages, simhash, token_counts, toxicity)
+from larder.llm import (byte_pairs, fingerprints, html_text, license_scan, packing, periodic_runs, repetition,
+                        secret_scan, shared_passages, simhash, token_counts, toxicity)
 from larder.llm.documents import read_table
 
 
@@ -78,3 +78,24 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 4096 tokens."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+
+
+def license_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases, labels and demands of every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return license_scan.scan_licenses(docs).drop("text")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, the most repeated one, and digests of all and of the collapsed text."""
+    found = periodic_runs.find_runs(docs)
+    runs = F.col("runs")
+    # Runs come by start and period, so the first of equal ones stays.
+    best = F.aggregate(F.slice(runs, 2, F.greatest(F.size(runs), F.lit(1))), F.get(runs, F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.array_join(F.transform(runs, lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.when(F.size(runs) > 0, F.concat(lines, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"))

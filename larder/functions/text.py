@@ -58,6 +58,11 @@ def too_long(text: Column) -> Column:
     return F.coalesce(F.length(text) > MAX_STORED_CHARS, F.lit(False))
 
 
+def utc_date(time: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+
+
 def size_or_zero(arr: Column) -> Column:
     """Length of an array or map, 0 when it is null."""
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))

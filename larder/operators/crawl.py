@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.text import utc_date
+
 
 def landing_backlog(landing_log: DataFrame, checkpoint_log: DataFrame, feed_pages: DataFrame) -> DataFrame:
     """Landed files that no committed batch covers, with what a catch-up run would read.
@@ -35,7 +37,7 @@ def crawl_health_daily(crawl_requests: DataFrame, fetches: DataFrame) -> DataFra
     none of the day's requests for it brought a good fetch.
     """
     judged = fetches.select("fetch_id", F.col("reason").isNull().alias("good"))
-    requests = crawl_requests.join(judged, "fetch_id", "left").withColumn("crawl_date", F.to_date("sent_at"))
+    requests = crawl_requests.join(judged, "fetch_id", "left").withColumn("crawl_date", utc_date(F.col("sent_at")))
     status, good = F.col("status"), F.col("good")
     # Counted per page first: a day's requests never meet in one task.
     pages = requests.groupBy("crawl_date", "page_no").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder import schemas
+from larder.functions.text import is_json_object
 
 TAG_TAXONOMIES = ("allergens", "ingredients", "brands", "categories")
 
@@ -50,8 +51,9 @@ def snapshot_problems(taxonomy_docs: DataFrame) -> DataFrame:
     raw = F.when(F.col("taxonomy") == "nutrients",
                  F.get_json_object("body", "$.nutrients")).otherwise(
                  F.get_json_object("body", "$.tags"))
-    return docs.select("doc_id", "taxonomy", field.alias("record_array"), raw.alias("raw")).where(
-        F.col("raw").isNull() | ~F.startswith(F.ltrim(F.col("raw")), F.lit("[")))
+    return docs.select("doc_id", "taxonomy", field.alias("record_array"), raw.alias("raw"),
+        is_json_object(F.col("body")).alias("is_json")).where(
+        ~F.col("is_json") | F.col("raw").isNull() | ~F.startswith(F.ltrim(F.col("raw")), F.lit("[")))
 
 
 def _tag_reference(taxonomy_docs: DataFrame, taxonomy: str, prefix: str,

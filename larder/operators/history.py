@@ -40,6 +40,15 @@ def _latest(rows: DataFrame) -> DataFrame:
                       "b.n_allergens", "b.last_modified_t", "b.position")
 
 
+def current_versions(admitted: DataFrame) -> DataFrame:
+    """The admitted product elements that are the latest version of their product, one for each product_id."""
+    newest = F.struct("fetched_at", "fetch_id", "position")
+    columns = [c for c in admitted.columns if c != "product_id"]
+    picked = admitted.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.max_by(F.struct(*columns), newest).alias("b"))
+    return picked.select("product_id", "b.*")
+
+
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch of product versions into the current state; newest fetch wins."""
     rows = batch if current is None else current.unionByName(batch)

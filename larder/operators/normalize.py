@@ -90,6 +90,13 @@ def product_nutrients(admitted: DataFrame) -> DataFrame:
                        F.col("child_id").alias("product_id"))
 
 
+def data_tables(admitted: DataFrame) -> dict[str, DataFrame]:
+    """The product table and its five child tables."""
+    return {"products": products(admitted), "product_ingredients": product_ingredients(admitted),
+            "product_allergens": product_allergens(admitted), "product_nutrients": product_nutrients(admitted),
+            "product_brands": product_brands(admitted), "product_categories": product_categories(admitted)}
+
+
 # Unfold ingredient trees level by level with a recursive common table
 # expression; ``{src}`` holds (product_id, ingredients_json) rows.
 INGREDIENT_TREE_SQL = """

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.text import is_int64_text, is_number_text
+from larder.functions.text import is_int64_text, is_number_text, utc_date
 from larder.operators.fetches import TAG_LISTS, good_fetches, is_admitted, yields_child_rows
 
 CHILD_TABLES = ("product_ingredients", "product_allergens", "product_nutrients",
@@ -187,10 +187,7 @@ def page_quality_daily(fetches: DataFrame, late_after_seconds: int = 3600) -> Da
                       F.size(F.filter(F.col("products"), is_admitted))).otherwise(F.lit(0))
     late = (F.unix_micros(F.col("landed_at")) - F.unix_micros(F.col("fetched_at"))) \
         > late_after_seconds * 1_000_000
-    # The UTC calendar date, whatever the session's time zone.
-    utc_date = F.date_from_unix_date(
-        F.floor(F.unix_micros(F.col("fetched_at")) / 86_400_000_000).cast("int"))
-    return fetches.groupBy(utc_date.alias("fetch_date")).agg(
+    return fetches.groupBy(utc_date(F.col("fetched_at")).alias("fetch_date")).agg(
         F.count("*").alias("fetches"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("failed"),
         F.sum(admitted).cast("bigint").alias("admitted"),

@@ -102,25 +102,25 @@ def nutrient_rank_inputs(product_nutrients: DataFrame, products: DataFrame,
     """Weighted inputs of the nutrient rank.
 
     Returns ``(nutrient_side, product_side)``: nutrient rows of the three ranked
-    nutrients counted per (product_id, nutrient_name, nutrient_value), and
-    product rows counted per (product_id, product_name). Null product ids
-    never join, so they are dropped here.
+    nutrients counted per (product_id, nutrient_name, nutrient_value), for
+    products in the product table, with that product's number of rows
+    (``p_rows``); and product rows counted per (product_id, product_name). A
+    value of a product that is not in the table is never read as a number.
     """
     nutrients = product_nutrients.where(
         F.col("nutrient_name").isin(list(RANKED_NUTRIENTS)) & F.col("product_id").isNotNull())
-    nutrient_side = nutrients.groupBy("product_id", "nutrient_name", "nutrient_value").agg(
-        F.count("*").alias("n_rows")).withColumn(
-        "value", numeric_value(F.col("nutrient_value"), on_bad_value))
     product_side = products.where(F.col("product_id").isNotNull()).groupBy(
-        "product_id", "product_name").agg(F.count("*").alias("p_rows"))
-    return nutrient_side, product_side
+        "product_id", "product_name").agg(F.count("*").alias("name_rows"))
+    per_product = product_side.groupBy("product_id").agg(F.sum("name_rows").alias("p_rows"))
+    counted = nutrients.groupBy("product_id", "nutrient_name", "nutrient_value").agg(F.count("*").alias("n_rows"))
+    # The condition on the product's side keeps the reading of values after the join.
+    value = F.when(F.col("p_rows") > 0, numeric_value(F.col("nutrient_value"), on_bad_value))
+    return counted.join(per_product, "product_id").withColumn("value", value), product_side
 
 
-def nutrient_value_ranks(nutrient_side: DataFrame, product_side: DataFrame) -> DataFrame:
+def nutrient_value_ranks(nutrient_side: DataFrame) -> DataFrame:
     """Percentile of every (nutrient_name, value) over the joined nutrient rows."""
-    per_product = product_side.groupBy("product_id").agg(F.sum("p_rows").alias("p_rows"))
-    weighted = nutrient_side.join(per_product, "product_id").select(
-        "nutrient_name", "value", (F.col("n_rows") * F.col("p_rows")).alias("w"))
+    weighted = nutrient_side.select("nutrient_name", "value", (F.col("n_rows") * F.col("p_rows")).alias("w"))
     return ranked_values(weighted, ["nutrient_name"], "value", "w")
 
 
@@ -139,13 +139,13 @@ def nutrient_percentiles(product_nutrients: DataFrame, products: DataFrame,
     after ranking.
     """
     nutrient_side, product_side = nutrient_rank_inputs(product_nutrients, products, on_bad_value)
-    ranks = nutrient_value_ranks(nutrient_side, product_side)
+    ranks = nutrient_value_ranks(nutrient_side)
     ranked = _attach_ranks(nutrient_side, ranks)
     joined = ranked.join(product_side, "product_id")
     return repeated(joined.select(
         "product_id", "product_name", "nutrient_name", "nutrient_value", "value",
         "percentile", band(F.col("percentile")).alias("indicator"),
-        (F.col("n_rows") * F.col("p_rows")).alias("_rows")), "_rows")
+        (F.col("n_rows") * F.col("name_rows")).alias("_rows")), "_rows")
 
 
 def nutrients_agg(product_nutrients: DataFrame, products: DataFrame,
@@ -157,7 +157,7 @@ def nutrients_agg(product_nutrients: DataFrame, products: DataFrame,
     text (so '9' beats '10'), then read as a double.
     """
     nutrient_side, product_side = nutrient_rank_inputs(product_nutrients, products, on_bad_value)
-    ranks = nutrient_value_ranks(nutrient_side, product_side)
+    ranks = nutrient_value_ranks(nutrient_side)
     ranked = _attach_ranks(nutrient_side, ranks).withColumn(
         "indicator", band(F.col("percentile")))
     # Multiplicities do not change maxima, so join distinct names only.
@@ -212,7 +212,7 @@ def category_nutrient_percentiles(product_categories: DataFrame, product_nutrien
     return out.select("category_id", "product_id", "nutrient_name", "nutrient_value", "percentile")
 
 
-def nutrient_deciles(nutrient_side: DataFrame, product_side: DataFrame,
+def nutrient_deciles(nutrient_side: DataFrame,
                      quantiles: tuple[float, ...] = tuple(i / 10 for i in range(1, 10))) -> DataFrame:
     """Deciles of the ranked nutrients over the joined nutrient rows (non-null values).
 
@@ -220,8 +220,7 @@ def nutrient_deciles(nutrient_side: DataFrame, product_side: DataFrame,
     is the smallest value whose at-most fraction reaches q. Columns:
     nutrient_name, q, value.
     """
-    per_product = product_side.groupBy("product_id").agg(F.sum("p_rows").alias("p_rows"))
-    weighted = nutrient_side.where(F.col("value").isNotNull()).join(per_product, "product_id").select(
+    weighted = nutrient_side.where(F.col("value").isNotNull()).select(
         "nutrient_name", "value", (F.col("n_rows") * F.col("p_rows")).alias("w"))
     ranks = ranked_values(weighted, ["nutrient_name"], "value", "w")
     at_most = ranks.select("nutrient_name", "value",

@@ -10,25 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from larder import schemas
+from larder.plans.load_files import column_types
 from larder.plans.store import Store
 
-# Database column types per exported table.
-COLUMN_TYPES = {
-    "products": "product_id BIGINT, product_name VARCHAR(255)",
-    "product_ingredients": ("product_id BIGINT, ingredient_id VARCHAR(255), "
-                            "ingredient_name VARCHAR(255)"),
-    "product_allergens": "product_id BIGINT, allergen_id VARCHAR(255)",
-    "product_nutrients": ("nutrient_name VARCHAR(255), nutrient_value VARCHAR(255), "
-                          "product_id BIGINT"),
-    "product_brands": "product_id BIGINT, brand_id VARCHAR(255)",
-    "product_categories": "product_id BIGINT, category_id VARCHAR(255)",
-    "logging": ("page INTEGER, products INTEGER, allergens INTEGER, ingredients INTEGER, "
-                "nutrients INTEGER, error_processing BOOLEAN"),
-    "allergens_agg": ("allergen_id VARCHAR(255), allergen_name VARCHAR(255), "
-                      "num_products INTEGER, pct_products DOUBLE PRECISION"),
-    "ingredients_agg": ("ingredient_id VARCHAR(255), ingredient_name VARCHAR(255), "
-                        "num_products INTEGER, pct_products DOUBLE PRECISION"),
-}
+def jdbc_column_types(table: str) -> str:
+    """Column types as Spark's writer takes them; columns without a bound keep the database's text type."""
+    return ", ".join(f"{name} {kind.replace('FLOAT', 'DOUBLE')}" for name, kind in column_types(table).items()
+                     if kind != "VARCHAR")
 
 
 def export_table(df: DataFrame, url: str, table: str, properties: dict[str, str],
@@ -44,9 +33,8 @@ def export_tables_to_database(store: Store, url: str, properties: dict[str, str]
                               tables: list[str] | None = None, schema: str | None = None,
                               max_connections: int = 8) -> list[str]:
     """Export stored tables (all that exist, by default); returns the exported names."""
-    names = tables or [n for n in COLUMN_TYPES if store.exists(n)]
+    names = tables or [n for n in schemas.STORED if store.exists(n)]
     for name in names:
         target = f"{schema}.{name}" if schema else name
-        export_table(store.read(name), url, target, properties, COLUMN_TYPES.get(name),
-                     max_connections)
+        export_table(store.read(name), url, target, properties, jdbc_column_types(name) if name in schemas.STORED else None, max_connections)
     return names

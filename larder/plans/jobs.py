@@ -8,16 +8,21 @@ replaced.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import schemas
 from larder.functions.text import size_or_zero
-from larder.operators import dimensions, history, prevalence, ranking, reports
+from larder.operators import dimensions, history, normalize, prevalence, quality, ranking, reports
 from larder.operators.fetches import is_admitted
 from larder.plans.catalogue import Catalogue
+from larder.plans.published import PublishedSet
 from larder.plans.store import Store
 from larder.session import apply_recommended_conf
+from larder.sources import page_documents
 
 LOG_COLUMNS = ["page", "products", "allergens", "ingredients", "nutrients", "error_processing"]
 
@@ -39,7 +44,11 @@ def ingest_product_pages(feed_pages: DataFrame, store: Store) -> DataFrame:
     are cached once and feed every write; each table write is a narrow
     generator over them.
     """
-    cat = Catalogue(feed_pages).persist_parsed()
+    return _append_catalogue(Catalogue(feed_pages), store)
+
+
+def _append_catalogue(cat: Catalogue, store: Store) -> DataFrame:
+    cat.persist_parsed()
     try:
         counts = rows_per_table(cat.fetches)
         for name, df in cat.data_tables().items():
@@ -49,7 +58,24 @@ def ingest_product_pages(feed_pages: DataFrame, store: Store) -> DataFrame:
         store.append("quarantine", cat.failed_fetches)
     finally:
         cat.unpersist()
-    return _summary(feed_pages.sparkSession, counts, "rows_added")
+    return _summary(store.spark, counts, "rows_added")
+
+
+def load_page_documents(spark: SparkSession, location: str, store: Store, start_page: int = 1,
+                        page_size: int = 24) -> DataFrame:
+    """Append the products, child rows and log of a range of page documents.
+
+    The range runs from ``start_page`` to the last page that the product total
+    in page 1's document implies; without a total nothing is loaded. Documents
+    outside it are not opened, page 1's excepted. Returns the log's row of each
+    page that has a document.
+    """
+    first = page_documents.read_page_documents(spark, location, 1, 1)
+    last = quality.last_page(Catalogue(first).fetches, page_size)
+    pages = page_documents.read_page_documents(spark, location, start_page, last or 0)
+    cat = Catalogue(pages)
+    _append_catalogue(cat, store)
+    return conform(cat.load_counts, "logging")
 
 
 def rows_per_table(fetches: DataFrame) -> list[tuple[str, int]]:
@@ -130,6 +156,23 @@ def merge_products_latest(feed_pages: DataFrame, store: Store,
     return history.current_state_view(store.read(table))
 
 
+def publish_current_catalogue(feed_pages: DataFrame, store: Store, name: str = "current_catalogue") -> DataFrame:
+    """Publish the product table and its child tables, built from each product's latest version only.
+
+    The six tables replace the ones published before as one set. Returns
+    table_name, rows and products (distinct product ids) as published.
+    """
+    current = history.current_versions(Catalogue(feed_pages).admitted).persist(StorageLevel.MEMORY_AND_DISK)
+    published = PublishedSet(store, name)
+    try:
+        published.publish({table: conform(df, table) for table, df in normalize.data_tables(current).items()})
+    finally:
+        current.unpersist()
+    counts = [df.agg(F.lit(table).alias("table_name"), F.count("*").alias("rows"),
+                     F.count_distinct("product_id").alias("products")) for table, df in published.read_all().items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def product_name_history(feed_pages: DataFrame, store: Store,
                          table: str = "product_name_history") -> DataFrame:
     """Rebuild the stored name history from all fetches and return it."""

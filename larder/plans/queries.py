@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import (
-    approx, crawl, dimensions, fetches as fetch_ops, normalize, prevalence, quality, ranking, reports,
+    approx, containment, crawl, dimensions, duplicates, fetches as fetch_ops, history, normalize, prevalence,
+    quality, ranking, reports,
 )
 from larder.plans.catalogue import Catalogue
 from larder.sources import tables
@@ -50,6 +51,17 @@ def _store(spark: SparkSession):
     return Store(spark, fresh_location(spark, "store"))
 
 
+def _filled_store(spark: SparkSession, folder: str):
+    """A new store with all fifteen tables."""
+    from larder.plans import jobs
+
+    store = _store(spark)
+    jobs.ingest_product_pages(tables.read_feed_pages(spark, folder), store)
+    jobs.refresh_dimensions(tables.read_taxonomy_docs(spark, folder), store)
+    jobs.refresh_aggregates(store)
+    return store
+
+
 def _appended(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
     """Append rows to a stored table and return the stored rows."""
     from larder.plans import jobs
@@ -432,8 +444,8 @@ def approx_distinct_products_per_tag(spark: SparkSession, folder: str) -> DataFr
 def approx_nutrient_deciles(spark: SparkSession, folder: str) -> DataFrame:
     """Deciles of the ranked nutrient values."""
     c = _cat(spark, folder)
-    nutrient_side, product_side = ranking.nutrient_rank_inputs(c.product_nutrients, c.products)
-    return ranking.nutrient_deciles(nutrient_side, product_side)
+    nutrient_side, _ = ranking.nutrient_rank_inputs(c.product_nutrients, c.products)
+    return ranking.nutrient_deciles(nutrient_side)
 
 
 def approx_top_ingredients(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
@@ -499,11 +511,30 @@ def save_query_result(spark: SparkSession, folder: str, query: str = BRAND_CATEG
                       types: tuple[str, ...] = ("string", "string", "bigint")) -> DataFrame:
     """Fill a new store, run a query over its tables and save the result as a table."""
     from larder.plans import jobs
-    store = _store(spark)
-    jobs.ingest_product_pages(tables.read_feed_pages(spark, folder), store)
-    jobs.refresh_dimensions(tables.read_taxonomy_docs(spark, folder), store)
-    jobs.refresh_aggregates(store)
-    return jobs.save_query_result(store, query, table, list(types))
+    return jobs.save_query_result(_filled_store(spark, folder), query, table, list(types))
+
+
+def export_load_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill a new store and write all its tables as files for bulk loading."""
+    from larder.plans import load_files
+    from larder.session import fresh_location
+    return load_files.export_load_files(_filled_store(spark, folder), fresh_location(spark, "load-files"))
+
+
+def publish_current_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the catalogue of latest product versions in a new store and count its tables."""
+    from larder.plans import jobs
+    return jobs.publish_current_catalogue(tables.read_feed_pages(spark, folder), _store(spark))
+
+
+def ingredient_containment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ingredient that a compound ingredient may contain, with the links in between."""
+    return containment.ingredient_containment(nested_ingredients_all_levels(spark, folder))
+
+
+def product_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that are probably listed under several codes."""
+    return duplicates.product_duplicate_clusters(history.current_versions(_cat(spark, folder).admitted))
 
 
 def brand_nutrient_bands(spark: SparkSession, folder: str) -> DataFrame:

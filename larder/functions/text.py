@@ -24,17 +24,27 @@ def has_key(keys: Column, name: str) -> Column:
     return F.coalesce(F.array_contains(keys, F.lit(name)), F.lit(False))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one JSON object with nothing but white space around it.
+#: Follows the text in one array, to show that the array ends there and nowhere before.
+_END = "end of the text"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_object(text: Column, fields: str) -> Column:
+    """The fields of a text that is one JSON object with nothing but white space around it, else null.
 
-    Spark's JSON functions stop reading where a value ends. So the text is also
-    read as the only element of an array and as the only value of an object:
-    whatever follows the first object breaks at least one of the two.
+    Spark's JSON functions stop reading where a value ends. So the text is read
+    as the first of two elements of an array: whatever follows the object
+    breaks the array or changes its length or its last element.
     """
-    as_element = F.concat(F.lit("["), text, F.lit("]"))
-    as_value = F.concat(F.lit('{"v":'), text, F.lit("}"))
-    return F.coalesce(F.json_object_keys(text).isNotNull() & (F.json_array_length(as_element) == 1)
-                      & (F.size(F.json_object_keys(as_value)) == 1), F.lit(False))
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f', {{"_end": "{_END}"}}]')),
+                       f"ARRAY<STRUCT<{fields}, _end: STRING>>", _STRICT)
+    whole = (F.size(both) == 2) & (F.get(both, F.lit(1))["_end"] == _END)
+    return F.when(whole, F.get(both, F.lit(0)))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when ``text`` is one JSON object with nothing but white space around it."""
+    return json_object(text, "_any: STRING").isNotNull()
 
 
 def is_number_text(text: Column) -> Column:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from larder import schemas
 from larder.functions.text import (
-    has_key, integer_or_null, is_int64_text, is_json_object, size_or_zero, too_long,
+    has_key, integer_or_null, is_int64_text, json_object, size_or_zero, too_long,
 )
 
 TAG_LISTS = ("allergens_tags", "brands_tags", "categories_tags")
@@ -116,25 +116,30 @@ def failure_reason(parse_ok: Column, products: Column, body_page: Column) -> Col
             .when(_any(products, _too_long), F.lit("too_long")))
 
 
+def _with(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row.
+
+    A filter on a plain column would repeat its expression, which for decoded
+    JSON costs as much as all the rest; one on a generated column does not.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
 def decode_fetches(feed_pages: DataFrame, keep_ingredient_json: bool = False) -> DataFrame:
-    """Decode every delivered row (copies included) into envelope fields and typed products.
+    """Decode and judge every delivered row (copies included), as ``parse_fetches`` returns them.
 
     With ``keep_ingredient_json`` each product also keeps its ingredient
     array as JSON text, for unfolding sub-ingredients of any depth.
     """
-    body = F.col("body")
-    env = F.from_json(body, schemas.ENVELOPE)
-    parse_ok = is_json_object(body)
-    decoded = feed_pages.select(
-        "fetch_id", "page_no", "fetched_at", "landed_at",
-        parse_ok.alias("parse_ok"),
-        F.when(parse_ok, env).alias("env"))
-    return decoded.select(
-        "fetch_id", "page_no", "fetched_at", "landed_at", "parse_ok",
-        integer_or_null(F.col("env")["page"], "int").alias("body_page"),
-        integer_or_null(F.col("env")["count"], "bigint").alias("body_count"),
-        F.transform(F.col("env")["products"],
-                    lambda p: _decode_product(p, keep_ingredient_json)).alias("products"))
+    env = F.col("env")
+    read = _with(feed_pages, env=json_object(F.col("body"), schemas.ENVELOPE)).select(
+        "fetch_id", "page_no", "fetched_at", "landed_at", env.isNotNull().alias("parse_ok"),
+        integer_or_null(env["page"], "int").alias("body_page"),
+        integer_or_null(env["count"], "bigint").alias("body_count"),
+        F.when(env["products"].isNotNull(), F.size(env["products"])).alias("n_products"),
+        env["products"].alias("texts"))
+    decoded = _with(read, products=F.transform("texts", lambda p: _decode_product(p, keep_ingredient_json)))
+    return _with(decoded.drop("texts"), reason=failure_reason(F.col("parse_ok"), F.col("products"), F.col("body_page")))
 
 
 def parse_fetches(feed_pages: DataFrame, keep_ingredient_json: bool = False) -> DataFrame:
@@ -146,14 +151,7 @@ def parse_fetches(feed_pages: DataFrame, keep_ingredient_json: bool = False) ->
     # One shuffle of the raw rows removes copies and spreads the decoding.
     spark = feed_pages.sparkSession
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    distinct = feed_pages.repartition(parts, "fetch_id").dropDuplicates(["fetch_id"])
-    decoded = decode_fetches(distinct, keep_ingredient_json)
-    products = F.col("products")
-    return decoded.select(
-        "fetch_id", "page_no", "fetched_at", "landed_at", "parse_ok", "body_page", "body_count",
-        F.when(products.isNotNull(), F.size(products)).alias("n_products"),
-        products,
-        failure_reason(F.col("parse_ok"), products, F.col("body_page")).alias("reason"))
+    return decode_fetches(feed_pages.repartition(parts, "fetch_id").dropDuplicates(["fetch_id"]), keep_ingredient_json)
 
 
 def good_fetches(fetches: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ CHECKPOINT_LOG = "entry_id BIGINT, batch_id BIGINT, file_id BIGINT, committed_at
 # Page envelope. `count` and `page` are read as text so that bare and quoted
 # numbers both arrive; `products` keeps each element as JSON text so that key
 # presence (a missing key versus a null value) can still be tested.
-ENVELOPE = "count STRING, page STRING, products ARRAY<STRING>"
+ENVELOPE = "count: STRING, page: STRING, products: ARRAY<STRING>"
 
 # The product fields the jobs use. Ids are text so that over-long or
 # non-numeric ids can be detected before they are stored as 64-bit integers.

@@ -47,16 +47,6 @@ def distinct_fetches(stream: DataFrame, delay: str | None = DEDUP_DELAY) -> Data
     return stream.withWatermark("landed_at", delay).dropDuplicatesWithinWatermark(["fetch_id"])
 
 
-def _decode_batch(batch: DataFrame) -> DataFrame:
-    """Decode and validate one micro-batch of already distinct fetches."""
-    decoded = fetch_ops.decode_fetches(batch)
-    products = F.col("products")
-    return decoded.select(
-        "fetch_id", "page_no", "fetched_at", "landed_at", "parse_ok", "body_page", "body_count",
-        F.when(products.isNotNull(), F.size(products)).alias("n_products"), products,
-        fetch_ops.failure_reason(F.col("parse_ok"), products, F.col("body_page")).alias("reason"))
-
-
 def _batch_folder(name: str, batch_id: int) -> str:
     return f"{name}/batch={batch_id:012d}"
 
@@ -84,7 +74,7 @@ def ingest_incremental(spark: SparkSession, landing_path: str, store: Store, che
     fetches = distinct_fetches(landing_stream(spark, landing_path, max_files_per_trigger), delay)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = _decode_batch(batch).persist()
+        parsed = fetch_ops.decode_fetches(batch).persist()
         try:
             admitted = normalize.admitted_products(parsed)
             tables = {
@@ -115,7 +105,7 @@ def stream_page_audit(spark: SparkSession, landing_path: str, store: Store, chec
     fetches = distinct_fetches(landing_stream(spark, landing_path, max_files_per_trigger), delay)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fetch_ops.fetch_load_counts(_decode_batch(batch)).write.mode("overwrite").parquet(
+        fetch_ops.fetch_load_counts(fetch_ops.decode_fetches(batch)).write.mode("overwrite").parquet(
             store.path(_batch_folder(table, batch_id)))
 
     _run(fetches, checkpoint, handle)
@@ -134,7 +124,7 @@ def stream_allergen_prevalence(spark: SparkSession, landing_path: str, store: St
     every micro-batch.
     """
     fetches = distinct_fetches(landing_stream(spark, landing_path, max_files_per_trigger), delay)
-    decoded = _decode_batch(fetches)
+    decoded = fetch_ops.decode_fetches(fetches)
     pairs = normalize.product_allergens(normalize.admitted_products(decoded))
     counts = pairs.dropDuplicates(["allergen_id", "product_id"]).groupBy("allergen_id").agg(
         F.count("product_id").alias("num_products"))
@@ -156,7 +146,7 @@ def stream_fetches_per_hour(spark: SparkSession, landing_path: str, store: Store
     updates its hour; the state holds one row per hour of the feed's period.
     """
     fetches = distinct_fetches(landing_stream(spark, landing_path, max_files_per_trigger), delay)
-    decoded = _decode_batch(fetches)
+    decoded = fetch_ops.decode_fetches(fetches)
     good = F.col("reason").isNull()
     hourly = decoded.groupBy(F.window("fetched_at", "1 hour").alias("w")).agg(
         F.count("*").alias("fetches"),

@@ -2,8 +2,9 @@
 
 A pattern finds strings that could be a secret. Most are not: host names, file
 paths, identifiers. A forest judges each one by its length, how often it changes
-between kinds of characters, how much of it dictionary words cover, whether it
-is part of a path, and the words beside it. The forest is applied as a plain
+between kinds of characters, how much of it looks like words or is in the
+dictionary of the texts, whether it is part of a path, and what stands beside
+it, such as the name that it is given to. It learns from labelled findings. The forest is applied as a plain
 SQL expression, so scanning is a single pass without a shuffle.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.components import saved
+from larder.llm.secret_examples import labelled_examples
 
 _BODY = r"[A-Za-z0-9_+/=~.\-]"
 CREDENTIAL_WORDS = "token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|credential|bearer"
@@ -26,31 +28,29 @@ KEY_BLOCK = (r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
 #: A name that says what its value is, up to the value.
 _NAMING = rf"(?i:{CREDENTIAL_WORDS})[\w\-]*+[\"']?\s*+(?:=>|=|:)\s*+[\"']?"
 #: What is given to such a name, however short.
-_NAMED = rf"(?<![\w.\-])([\w.\-]{{0,60}}?{_NAMING})([^\s\"'<>,;(){{}}\[\]]{{4,}}+)(?![\w(])"
+_NAMED = rf"(?<![\w.\-])([\w.\-]*?{_NAMING})([^\s\"'<>,;(){{}}\[\]]{{4,}}+)(?![\w(])"
 #: At least 16 characters of keys and tokens, one of them a digit.
 _LONG = rf"(?<!{_BODY})(?=[A-Za-z_+/=~.\-]*+[0-9]){_BODY}{{16,}}"
 CANDIDATE = rf"({KEY_BLOCK})|{_NAMED}|({_LONG})"
 #: A value given to a name that says what it is.
 ASSIGNED = rf"{_NAMING}$"
-#: Keys and tokens that their issuers give a form of their own.
-KNOWN_FORMS = (r"^(?:-----BEGIN |(?:AKIA|ASIA)[0-9A-Z]{16}$|gh[pousr]_[0-9A-Za-z]{36}|github_pat_\w{22}|glpat-[\w\-]{20}"
-               r"|xox[abeprs]-[0-9A-Za-z\-]{10}|AIza[\w\-]{35}$|[sr]k_live_[0-9A-Za-z]{16}|sk-[\w\-]{20}"
-               r"|eyJ[\w\-]+\.eyJ[\w\-]+\.)")
-FEATURES = ("length", "transitions", "coverage", "path", "quoted", "word_before", "word_after")
+FEATURES = ("length", "transitions", "coverage", "wordlike", "path", "named", "quoted", "word_before", "word_after")
+#: Characters kept beside a candidate; the name that it is given to is kept whole.
 CONTEXT = 40
-_OPEN, _CLOSE = "\x01", "\x02"
+_OPEN, _CLOSE, _NAME = "\x01", "\x02", "\x07"
 
 
 def _candidates(text: Column) -> Column:
     """Array of (value, before, after) for each candidate in a text."""
-    plain = F.translate(F.coalesce(text, F.lit("")), _OPEN + _CLOSE, "  ")
-    parts = F.split(F.regexp_replace(plain, CANDIDATE, f"$2{_OPEN}$1$3$4{_CLOSE}"), _OPEN)
+    plain = F.translate(F.coalesce(text, F.lit("")), _OPEN + _CLOSE + _NAME, "   ")
+    parts = F.split(F.regexp_replace(plain, CANDIDATE, f"{_NAME}$2{_OPEN}$1$3$4{_CLOSE}"), _OPEN)
     found = F.transform(
         F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))),
         lambda part, i: F.struct(
             F.substring_index(part, _CLOSE, 1).alias("value"),
-            F.right(F.translate(parts[i], _CLOSE, ""), F.lit(CONTEXT)).alias("before"),
-            F.left(F.substring_index(part, _CLOSE, -1), F.lit(CONTEXT)).alias("after")))
+            F.right(F.translate(parts[i], _CLOSE + _NAME, ""), F.greatest(
+                F.lit(CONTEXT), F.length(F.substring_index(parts[i], _NAME, -1)))).alias("before"),
+            F.left(F.translate(F.substring_index(part, _CLOSE, -1), _NAME, ""), F.lit(CONTEXT)).alias("after")))
     return F.when(text.rlike(CANDIDATE), found).otherwise(F.array().cast(
         "array<struct<value:string,before:string,after:string>>"))
 
@@ -64,6 +64,8 @@ def _features(found: Column, dictionary: str) -> dict[str, Column]:
         "length": length,
         "transitions": F.length(kinds) / length,
         "coverage": 1 - F.length(F.regexp_replace(F.lower(value), dictionary, "")) / length,
+        "wordlike": 1 - F.length(F.regexp_replace(value, "[A-Z]?[a-z]{3,}|[A-Z]{4,}", "")) / length,
+        "named": (before.rlike(ASSIGNED) | before.rlike(r"(?i)\bbearer\s+$")).cast("double"),
         "path": (value.rlike(r"[./]") | before.rlike(r"[/\\@]$")).cast("double"),
         "quoted": (before.rlike("[\"'`]$") & after.rlike("^[\"'`]")).cast("double"),
         "word_before": before.rlike(r"\p{L}\s*$").cast("double"),
@@ -71,20 +73,8 @@ def _features(found: Column, dictionary: str) -> dict[str, Column]:
     }
 
 
-def label_findings(found: Column) -> Column:
-    """1 for a candidate that its form or its own text shows to be a credential, else 0.
-
-    A plain word after a credential name counts only in quotes or right after
-    ``=``: prose such as "password: please ask" gives no secret away.
-    """
-    value, before = found["value"], found["before"]
-    telling = value.rlike(r"[^A-Za-z.!?:]") | before.rlike("[\"'=]$")
-    shown = (before.rlike(ASSIGNED) & telling) | before.rlike(r"(?i)\bbearer\s+$") | value.rlike(KNOWN_FORMS)
-    return (shown & ~value.rlike(r"(?i)example|x{6}|0{8}|changeme")).cast("double")
-
-
 def learn_dictionary(texts: DataFrame, words: int = 300) -> str:
-    """The commonest words of 3 letters and more, as one pattern; ``texts`` is a bounded sample."""
+    """The commonest words of 3 letters and more in all texts, as one pattern."""
     common = (texts.select(F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word"))
               .where(F.length("word") >= 3).groupBy("word").count()
               .orderBy(F.desc("count"), "word").limit(words))
@@ -111,27 +101,23 @@ def forest_score(model, features: Column) -> Column:
     return sum(trees[1:], trees[0]) / len(trees)
 
 
-def scan_column(docs: DataFrame, labelled: DataFrame | None = None, max_texts: int = 5000,
-                max_findings: int = 20000, text: str = "text") -> Column:
+def scan_column(docs: DataFrame, labelled: DataFrame | None = None, max_findings: int = 20000,
+                text: str = "text") -> Column:
     """Array of (value, before, score) for the candidates of each text.
 
-    ``labelled`` holds findings as (value, before, after, label). Without it,
-    findings in ``docs`` are labelled by what their form and text say about
-    them; those shown to be secrets score 1 and the forest judges the others.
-    The forest learns from at most ``max_findings`` different findings, half of
-    them from each label where there are enough, and its dictionary from at
-    most ``max_texts`` texts; both are bounded samples in hash order.
+    ``labelled`` holds findings as (value, before, after, label); without it the
+    forest learns from ``secret_examples``. Of many findings it takes at most
+    ``max_findings`` different ones, half of them from each label where there
+    are enough, in hash order. The dictionary comes from all texts of ``docs``.
     """
-    by_text = labelled is None
-    if by_text:
-        labelled = docs.where(F.col(text).rlike(CANDIDATE)).select(
-            F.explode(_candidates(F.col(text))).alias("found")).select("found.*", label_findings(F.col("found")).alias("label"))
+    if labelled is None:
+        labelled = docs.sparkSession.createDataFrame(
+            labelled_examples(), "value string, before string, after string, label double")
     different = saved(labelled.select("value", "before", "after", "label").distinct())
     secret, other = (different.where(is_secret).orderBy(F.xxhash64("value", "before", "after")).limit(max_findings // 2)
                      for is_secret in (F.col("label") > 0, F.col("label") <= 0))
     sample = saved(secret.unionByName(other))
-    dictionary = learn_dictionary(docs.select(F.col(text).alias("text")).where("text is not null")
-                                  .orderBy(F.xxhash64("text")).limit(max_texts))
+    dictionary = learn_dictionary(docs.select(F.col(text).alias("text")))
     found = F.struct("value", "before", "after")
     rows = sample.select("label", *[c.alias(n) for n, c in _features(found, dictionary).items()])
     labels = [r[0] for r in rows.select("label").distinct().collect()]
@@ -148,17 +134,17 @@ def scan_column(docs: DataFrame, labelled: DataFrame | None = None, max_texts: i
 
     with_features = F.transform(_candidates(F.col(text)), lambda c: F.struct(
         c["value"].alias("value"), c["before"].alias("before"),
-        (label_findings(c) if by_text else F.lit(0.0)).alias("shown"),
         F.struct(*[x.alias(n) for n, x in _features(c, dictionary).items()]).alias("features")))
     return F.transform(with_features, lambda c: F.struct(
-        c["value"].alias("value"), c["before"].alias("before"), F.greatest(c["shown"], score(c["features"])).alias("score")))
+        c["value"].alias("value"), c["before"].alias("before"), score(c["features"]).alias("score")))
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5,
                  key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per candidate: (key, number, value, score, is_secret), numbered from 0 in each text.
 
-    Texts without candidates, null and empty ones included, give no rows.
+    Texts without candidates, null and empty ones included, give no rows. Other
+    columns are left out, whatever their names.
     """
     found = scan_column(docs, labelled, text=text)
     return (docs.select(F.col(key), F.posexplode(found).alias("number", "found"))

@@ -428,8 +428,13 @@ def remove_shared_passages(docs: DataFrame, least: int = 50, with_text: bool = T
 
 
 def strip_shared_passages(docs: DataFrame, least: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Put what is left in place of every text; a text that earlier documents hold whole goes with its row."""
-    out = remove_shared_passages(docs, least, with_text=True, key=key, text=text)
+    """Put what is left in place of every text; a text that earlier documents hold whole goes with its row.
+
+    What is left stands for unchanged texts as well, so each text is moved once.
+    Null and empty texts stay as they are.
+    """
+    marked = docs.withColumn("__null", F.col(text).isNull())
+    out = remove_shared_passages(marked, least, with_text=True, key=key, text=text)
     left = out.where((F.col("n_removed") == 0) | F.col("kept_text").rlike(r"\S"))
-    return left.select(*[F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col(c)).alias(c)
-                         if c == text else F.col(c) for c in docs.columns])
+    return left.select(*[F.when(~F.col("__null"), F.col("kept_text")).alias(c) if c == text else F.col(c)
+                         for c in docs.columns])

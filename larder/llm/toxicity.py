@@ -16,7 +16,7 @@ unseen letter after its context, so only the other grams make up the model.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,10 +32,8 @@ ORDER = 7
 SHARED_DISCOUNT = 0.75
 CLASS_DISCOUNT = 2.0
 STRONGEST = 3
-#: Words a Python worker remembers with their ratios; only bounds its memory.
+#: Words a Python worker remembers with their ratios or counts; only bounds its memory.
 MAX_WORDS = 500_000
-#: Grams a Python worker counts before it hands the counts on; only bounds its memory.
-MAX_GRAMS = 500_000
 #: Texts whose new words are looked up together.
 TEXTS_AT_ONCE = 50
 _START, _END = "\x02", "\x03"
@@ -45,27 +43,43 @@ _FACTORS = np.random.default_rng(7).integers(1 << 63, size=ORDER, dtype=np.uint6
 _MODELS = ((1,), (0,), (0, 1))
 
 
-def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of each gram by half and class, summed over many texts at a time."""
-    def handed_on(counts: Counter) -> pd.DataFrame:
-        rows = [(gram, half, toxic, n) for (half, toxic, gram), n in counts.items()]
-        return pd.DataFrame(rows, columns=["gram", "half", "toxic", "n"])
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of each word by half and class, summed over many texts at a time."""
+    def handed_on(counts: dict[tuple[int, int], Counter]) -> pd.DataFrame:
+        rows = [(word, *kind, n) for kind, words in counts.items() for word, n in words.items()]
+        return pd.DataFrame(rows, columns=["word", "half", "toxic", "n"])
 
-    counts: Counter = Counter()
+    counts = defaultdict(Counter)
     for batch in batches:
-        words = Counter((half, toxic, word) for text, half, toxic in zip(batch["text"], batch["half"], batch["toxic"])
-                        for word in text.lower().split())
-        for (half, toxic, word), n in words.items():
-            padded = _START * (ORDER - 1) + word + _END
-            for i in range(len(word) + 1):
-                counts[half, toxic, padded[i:i + ORDER]] += n
-            if len(counts) > MAX_GRAMS:
-                yield handed_on(counts)
-                counts.clear()
+        for text, half, toxic in zip(batch["text"], batch["half"], batch["toxic"]):
+            counts[half, toxic].update(text.lower().split())
+        if sum(map(len, counts.values())) > MAX_WORDS:
+            yield handed_on(counts)
+            counts.clear()
     if counts:
         yield handed_on(counts)
 
 
+def _count_grams(rows: DataFrame) -> DataFrame:
+    """(gram, n{m}{y}): how often each gram stands in the texts of each model and class.
+
+    Words are summed over all texts first, so each different word is taken apart once.
+    """
+    words = rows.select("text", "half", F.col("toxic").cast("int").alias("toxic")).mapInPandas(
+        _count_words, "word string, half int, toxic int, n long")
+    kinds = [(half, y) for half in (0, 1) for y in (0, 1)]
+    words = words.groupBy("word").agg(*[
+        F.sum(F.when((F.col("half") == half) & (F.col("toxic") == y), F.col("n")).otherwise(0)).alias(f"c{half}{y}")
+        for half, y in kinds])
+    padded = F.concat(F.lit(_START * (ORDER - 1)), "word", F.lit(_END))
+    places = F.sequence(F.lit(1), F.length("word") + 1)
+    grams = words.select(F.explode(F.transform(places, lambda i: F.substring(padded, i, F.lit(ORDER)))).alias("gram"),
+                         *[f"c{half}{y}" for half, y in kinds])
+    return grams.groupBy("gram").agg(*[
+        sum((F.sum(f"c{half}{y}") for half in halves[1:]), F.sum(f"c{halves[0]}{y}")).alias(f"n{m}{y}")
+        for m, halves in enumerate(_MODELS) for y in (0, 1)])
+
+
 def _shared_chances(grams: DataFrame) -> DataFrame:
     """Interpolated Kneser-Ney chance ``low{m}`` of every gram by the counts ``n{m}`` of each model."""
     names = range(len(_MODELS))
@@ -90,11 +104,7 @@ def _shared_chances(grams: DataFrame) -> DataFrame:
 def _learn(rows: DataFrame) -> list[RatioModel]:
     """The models of labelled texts (text, half, toxic), in the order of ``_MODELS``."""
     names = range(len(_MODELS))
-    counted = rows.select("text", "half", F.col("toxic").cast("int").alias("toxic")).mapInPandas(
-        _count_grams, "gram string, half int, toxic int, n long")
-    counts = saved(counted.groupBy("gram").agg(*[
-        F.sum(F.when(F.col("half").isin(*halves) & (F.col("toxic") == y), F.col("n")).otherwise(0)).alias(f"n{m}{y}")
-        for m, halves in enumerate(_MODELS) for y in (0, 1)]))
+    counts = saved(_count_grams(rows))
     shared = _shared_chances(counts.select("gram", *[(F.col(f"n{m}0") + F.col(f"n{m}1")).alias(f"n{m}") for m in names]))
     context = Window.partitionBy(F.substring("gram", 1, ORDER - 1))
     known = counts.withColumns({

@@ -133,6 +133,25 @@ def test_secrets_of_other_forms(spark):
         'db_password = "<secret>"', *texts[5:]]
 
 
+def test_what_only_looks_like_a_secret_stays(spark):
+    # All names, addresses and credentials are made up for this test.
+    stays = ["password = get_password_from_vault", "api_key=config.settings.production.key1",
+             "auth = request.headers.authorization2", "token: https://docs.site.org/guides/tokens/page2"]
+    goes = {'password_for_the_main_production_database_server_in_europe = "hunter22"': "hunter22",
+            "the_main_production_database_server_of_the_branch_in_europe_password = 'hunter22'": "hunter22"}
+    clean = by_id(secret_scan.redact_secrets(table(spark, [*stays, *goes])))
+    assert [clean[i]["text"] for i in range(1, 7)] == stays + [t.replace(v, "<secret>") for t, v in goes.items()]
+
+
+def test_recall_and_precision_on_unseen_findings(spark):
+    from larder.llm.secret_examples import labelled_examples
+    texts = [before + value + after for value, before, after, _ in labelled_examples(1500, seed=99)]
+    labels = [label for *_, label in labelled_examples(1500, seed=99)]
+    found = {r["doc_id"] - 1 for r in secret_scan.find_secrets(table(spark, texts)).where("is_secret").collect()}
+    hits = sum(labels[i] for i in found)
+    assert hits / sum(labels) > 0.9 and hits / len(found) > 0.9
+
+
 def test_copies_of_a_finding_leave_room_for_others(spark):
     # The findings are made up for this test.
     keys = spark.range(60).select(F.sha1(F.col("id").cast("string")).alias("value"), F.lit("").alias("before"),

@@ -56,3 +56,30 @@ def crawl_health_daily(crawl_requests: DataFrame, fetches: DataFrame) -> DataFra
     p95 = times.withColumn("reached", reached).where("reached").groupBy("crawl_date").agg(
         F.min("duration_ms").alias("p95_ms"))
     return days.join(p95, "crawl_date", "left")
+
+
+def stale_moments(fetches: DataFrame, max_age_days: int = 30) -> DataFrame:
+    """When a page stopped being fresh: page_no, stale_at and last_fetch_id.
+
+    ``fetches`` holds the good ones as (page_no, fetch_id, fetched_at,
+    landed_at). A page is fresh while it has a landed fetch that is younger than
+    the given age. So it turns stale at that age of a fetch that landed before,
+    unless a later one has landed by then. Later ones are looked for within the
+    UTC day and then in one row per page and day, as one page may be polled all
+    the time.
+    """
+    stale_at = F.col("fetched_at") + F.make_dt_interval(F.lit(max_age_days))
+    moments = fetches.groupBy("page_no", "fetched_at").agg(
+        F.min("landed_at").alias("landed"), F.max(F.when(F.col("landed_at") <= stale_at, F.col("fetch_id"))).alias("last_fetch_id"))
+    moments = moments.withColumns({"stale_at": stale_at, "day": utc_date(F.col("fetched_at"))})
+
+    def next_landed(column: str, group: list[str], order: str):
+        after = Window.partitionBy(*group).orderBy(order).rowsBetween(1, Window.unboundedFollowing)
+        return F.min(column).over(after)
+
+    days = moments.groupBy("page_no", "day").agg(F.min("landed").alias("first"))
+    days = days.select("page_no", "day", next_landed("first", ["page_no"], "day").alias("later_day"))
+    moments = moments.withColumn("later", next_landed("landed", ["page_no", "day"], "fetched_at")).join(days, ["page_no", "day"])
+    later = F.least("later", "later_day")
+    return moments.where((F.col("landed") < F.col("stale_at")) & (later.isNull() | (later > F.col("stale_at")))).select(
+        "page_no", "stale_at", "last_fetch_id")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.text import size_or_zero
+from larder.functions.text import size_or_zero, utc_date
 from larder.operators.ranking import RANKED_NUTRIENTS, numeric_value
 
 CURRENT_STATE = ("product_id BIGINT, product_name STRING, fetch_id BIGINT, "
@@ -91,6 +91,36 @@ def nutrient_history(admitted: DataFrame) -> DataFrame:
     return _versions(rows.join(known, keys, "left_semi"), keys, "value", ["fetched_at"])
 
 
+def allergen_changes(admitted: DataFrame) -> DataFrame:
+    """Allergen tags that a product gained or lost from one fetch to the next.
+
+    Columns: product_id, changed_at, allergen_id, change ('added' or 'removed'),
+    previous_at. Occurrences without a tag list are passed over; of several at
+    one time the last by fetch_id and array position counts. As in ``_versions``
+    the occurrence before is looked for within the UTC day first and then in one
+    row per product and day, so products polled all the time stay in small groups.
+    """
+    tags = F.array_sort(F.array_distinct(F.filter(F.col("v")["allergens_tags"], lambda t: t.isNotNull())))
+    found = admitted.where(F.col("product_id").isNotNull() & F.col("v")["allergens_tags"].isNotNull()).groupBy(
+        "product_id", "fetched_at").agg(F.max(F.struct("fetch_id", "position", tags.alias("tags")))["tags"].alias("tags"))
+    own = F.struct("fetched_at", "tags")
+    found = found.withColumn("_day", utc_date(F.col("fetched_at")))
+    before = F.lag(own, 1).over(Window.partitionBy("product_id", "_day").orderBy("fetched_at"))
+    days = found.groupBy("product_id", "_day").agg(F.max(own).alias("_last")).select(
+        "product_id", "_day", F.lag("_last", 1).over(Window.partitionBy("product_id").orderBy("_day")).alias("_earlier"))
+    pairs = found.withColumn("_before", before).join(days, ["product_id", "_day"]).withColumn(
+        "_before", F.coalesce("_before", "_earlier"))
+
+    def changed(these: Column, those: Column, change: str) -> Column:
+        return F.transform(F.array_except(these, those), lambda t: F.struct(t.alias("allergen_id"), F.lit(change).alias("change")))
+
+    changes = F.concat(changed(F.col("tags"), F.col("_before.tags"), "added"),
+                       changed(F.col("_before.tags"), F.col("tags"), "removed"))
+    return pairs.where(F.col("_before").isNotNull()).select(
+        "product_id", F.col("fetched_at").alias("changed_at"), F.inline(changes),
+        F.col("_before.fetched_at").alias("previous_at"))
+
+
 def _versions(occurrences: DataFrame, keys: list[str], value: str, order: list[str]) -> DataFrame:
     """Keys, value, valid_from and valid_to: a version starts where the value differs from the one before.
 

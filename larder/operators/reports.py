@@ -217,18 +217,10 @@ def _selection_key(value: Column) -> Column:
     return F.when(value == F.lit(ALL), F.lit(ANY_NAME)).otherwise(value)
 
 
-def selection_matches(selections: DataFrame, products: DataFrame, product_allergens: DataFrame,
-                      allergens_reference: DataFrame, product_categories: DataFrame,
-                      categories_reference: DataFrame, product_brands: DataFrame,
-                      brands_reference: DataFrame) -> DataFrame:
-    """Products matched by each distinct selection, with the facet rows they contribute.
-
-    ``selections`` has sel_allergen, sel_category, sel_brand (exact text).
-    Returns sel_allergen, sel_category, sel_brand, product_id, rows, one row
-    per (selection, product): every weight table is grouped by product and name.
-    """
-    sel = selections.select("sel_allergen", "sel_category", "sel_brand").distinct().where(
-        F.col("sel_allergen").isNotNull())
+def _matching_names(products: DataFrame, product_allergens: DataFrame, allergens_reference: DataFrame,
+                    product_categories: DataFrame, categories_reference: DataFrame,
+                    product_brands: DataFrame, brands_reference: DataFrame) -> DataFrame:
+    """Every selection that keeps a product, once per product: sel_allergen, _ck, _bk, and the row weights."""
     allergen_w = _name_weights(product_allergens, "allergen_id", allergens_reference,
                                "allergen_name").where(F.col("allergen_name") != F.lit(ANY_NAME))
     category_w = _name_weights(product_categories, "category_id", categories_reference,
@@ -236,13 +228,29 @@ def selection_matches(selections: DataFrame, products: DataFrame, product_allerg
     brand_w = _name_weights(product_brands, "brand_id", brands_reference, "brand_name")
     product_w = products.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.count("*").alias("pw"))
-    combined = (allergen_w.select("product_id", F.col("allergen_name").alias("sel_allergen"),
+    return (allergen_w.select("product_id", F.col("allergen_name").alias("sel_allergen"),
                                   F.col("w").alias("aw"))
                 .join(category_w.select("product_id", F.col("category_name").alias("_ck"),
                                         F.col("w").alias("cw")), "product_id")
                 .join(brand_w.select("product_id", F.col("brand_name").alias("_bk"),
                                      F.col("w").alias("bw")), "product_id")
                 .join(product_w, "product_id"))
+
+
+def selection_matches(selections: DataFrame, products: DataFrame, product_allergens: DataFrame,
+                      allergens_reference: DataFrame, product_categories: DataFrame,
+                      categories_reference: DataFrame, product_brands: DataFrame,
+                      brands_reference: DataFrame) -> DataFrame:
+    """Products matched by each distinct selection, with the facet rows they contribute.
+
+    ``selections`` has sel_allergen, sel_category, sel_brand (exact text).
+    Returns sel_allergen, sel_category, sel_brand, product_id, rows, one row
+    per (selection, product): every weight table is grouped by product and name.
+    """
+    sel = selections.select("sel_allergen", "sel_category", "sel_brand").distinct().where(
+        F.col("sel_allergen").isNotNull())
+    combined = _matching_names(products, product_allergens, allergens_reference, product_categories,
+                               categories_reference, product_brands, brands_reference)
     # One join on all three names: no selection meets products that only share its allergen.
     keyed = sel.withColumns({"_ck": _selection_key(F.col("sel_category")),
                              "_bk": _selection_key(F.col("sel_brand"))})
@@ -270,6 +278,22 @@ def request_match_counts(report_requests: DataFrame, tables: dict[str, DataFrame
                          F.coalesce("products", F.lit(0)).cast("bigint").alias("products"))
 
 
+def drilldown_selection_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """allergen_name, category_name, brand_name and products of every selection that keeps a product.
+
+    Category and brand may be 'All'. A product takes part in as many selections
+    as its own names allow, so the work grows with the products, not with the
+    number of possible selections.
+    """
+    def shown(name: str) -> Column:
+        return F.when(F.col(name) == F.lit(ANY_NAME), F.lit(ALL)).otherwise(F.col(name))
+
+    # A stored name that reads 'All' cannot be selected.
+    found = _matching_names(**tables).where((F.col("_ck") != ALL) & (F.col("_bk") != ALL))
+    return found.groupBy(F.col("sel_allergen").alias("allergen_name"), shown("_ck").alias("category_name"),
+                         shown("_bk").alias("brand_name")).agg(F.count("*").alias("products"))
+
+
 def _plain(name: Column) -> Column:
     """A name without outer spaces and in lower case."""
     return F.lower(F.trim(name))

@@ -39,8 +39,8 @@ class PublishedSet:
         names = [status.getPath().getName() for status in fs.listStatus(folder)]
         return max((int(m[1]) for m in (re.fullmatch(r"(\d+)\.json", n) for n in names) if m), default=0)
 
-    def manifest(self, version: int | None = None) -> dict[str, str]:
-        """Folder of every table, relative to the set, in one version (the one in use)."""
+    def manifest(self, version: int | None = None) -> dict[str, list[str]]:
+        """Folders of every table, relative to the set, in one version (the one in use)."""
         version = self.version() if version is None else version
         if not version:
             return {}
@@ -49,24 +49,29 @@ class PublishedSet:
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """One table of the set."""
-        return self.spark.read.parquet(f"{self.root}/{self.manifest(version)[table]}")
+        return self._open(self.manifest(version)[table])
+
+    def _open(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.root}/{folder}" for folder in folders])
 
     def read_all(self) -> dict[str, DataFrame]:
         """All tables, of one version even while another is being published."""
-        return {name: self.spark.read.parquet(f"{self.root}/{folder}") for name, folder in self.manifest().items()}
+        return {name: self._open(folders) for name, folders in self.manifest().items()}
 
-    def publish(self, tables: dict[str, DataFrame], keep: bool = False) -> int:
+    def publish(self, tables: dict[str, DataFrame], keep: bool = False, more: dict[str, DataFrame] | None = None) -> int:
         """Write the tables and switch readers over to them; returns the new version's number.
 
-        With ``keep``, the tables of the version before that are not given stay
-        in the set. Of two runs that publish at once, one fails.
+        ``more`` holds rows that are added to tables of the version before. With
+        ``keep``, its other tables stay in the set as well. Of two runs that
+        publish at once, one fails.
         """
-        before = self.version()
-        folders = self.manifest(before) if keep else {}
+        before, more = self.version(), more or {}
+        old = self.manifest(before)
+        folders = {name: list(of) for name, of in old.items() if keep or name in more}
         data = f"data/{uuid.uuid4().hex}"
-        for name, df in tables.items():
+        for name, df in (tables | more).items():
             df.write.parquet(f"{self.root}/{data}/{name}")
-            folders[name] = f"{data}/{name}"
+            folders[name] = (folders.get(name, []) if name in more else []) + [f"{data}/{name}"]
         fs, draft = self._fs(), self._path("drafts", f"{uuid.uuid4().hex}.json")
         out = fs.create(draft, False)
         out.write(bytearray(json.dumps(folders, indent=1).encode()))

@@ -8,6 +8,7 @@ them whole and builds its result lazily; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators import (
     approx, containment, crawl, dimensions, duplicates, fetches as fetch_ops, history, normalize, prevalence,
@@ -19,6 +20,9 @@ from larder.sources import tables
 #: Allergen of the drill-downs when the caller names none.
 DEFAULT_ALLERGEN = "Milk"
 
+#: Periods of the estimates when the caller names none.
+DEFAULT_PERIODS = (("2026-01-01", "2026-01-31"), ("2026-02-15", "2026-05-14"), ("2026-01-01", "2026-06-30"))
+
 #: Products that each brand has in each category, over the stored tables.
 BRAND_CATEGORY_COUNTS = """
     SELECT category_name, brand_id, COUNT(DISTINCT product_id) AS products
@@ -400,6 +404,23 @@ def request_match_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.request_match_counts(c.report_requests, _facet_tables(c))
 
 
+def drilldown_selection_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products behind every selection that finds any, for pick lists with counts."""
+    return reports.drilldown_selection_counts(_facet_tables(_cat(spark, folder)))
+
+
+def allergen_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allergen tags that products gained or lost between fetches."""
+    return history.allergen_changes(_cat(spark, folder).admitted)
+
+
+def update_prevalence_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the prevalence tables up to date month by month and report what each landing day changed."""
+    from larder.plans import prevalence_updates
+    c = _cat(spark, folder)
+    return prevalence_updates.catch_up(c.admitted, c.allergens_reference, _store(spark))
+
+
 def drilldown_requests_normalized(spark: SparkSession, folder: str) -> DataFrame:
     """Matches of every logged selection whatever its case and outer spaces."""
     c = _cat(spark, folder)
@@ -466,6 +487,16 @@ def calorie_estimate_from_macros(spark: SparkSession, folder: str) -> DataFrame:
     return learn.calorie_estimate(_cat(spark, folder).product_nutrients)
 
 
+def approx_distinct_products_by_period(spark: SparkSession, folder: str,
+                                       periods: tuple[tuple[str, str], ...] = DEFAULT_PERIODS) -> DataFrame:
+    """Store one summary per day and tag, and estimate distinct products for periods from them alone."""
+    store = _store(spark)
+    store.append("tag_sketches", approx.daily_sketches(_cat(spark, folder).admitted))
+    wanted = spark.createDataFrame(list(periods), "period_start STRING, period_end STRING").select(
+        F.col("period_start").cast("date"), F.col("period_end").cast("date"))
+    return approx.distinct_products_by_period(store.read("tag_sketches"), wanted)
+
+
 # Jobs that write stored tables ---------------------------------------------------------
 def ingest_product_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One batch ingest run into a new store: rows appended per stored table."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import schemas
-from larder.operators import fetches as fetch_ops, normalize
+from larder.operators import crawl, fetches as fetch_ops, normalize
 from larder.plans.jobs import LOG_COLUMNS, conform
 from larder.plans.store import Store
 
@@ -130,7 +130,7 @@ def stream_allergen_prevalence(spark: SparkSession, landing_path: str, store: St
         F.count("product_id").alias("num_products"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(store.path(table))
+        store.replace(table, batch)
 
     _run(counts, checkpoint, handle, output_mode="complete")
     return store.read(table)
@@ -155,8 +155,36 @@ def stream_fetches_per_hour(spark: SparkSession, landing_path: str, store: Store
         .alias("products"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col("w")["start"].alias("window_start"), "fetches", "failed", "products") \
-            .write.mode("overwrite").parquet(store.path(table))
+        store.replace(table, batch.select(F.col("w")["start"].alias("window_start"), "fetches", "failed", "products"))
 
     _run(hourly, checkpoint, handle, output_mode="complete")
     return store.read(table)
+
+
+def stream_stale_pages(spark: SparkSession, landing_path: str, store: Store, checkpoint: str, max_age_days: int = 30,
+                       max_files_per_trigger: int | None = None, table: str = "stale_page_alerts") -> DataFrame:
+    """Append an alert whenever a page has had no good fetch for ``max_age_days``.
+
+    Time goes by the fetches that land, in ``landed_at`` order. Each micro-batch
+    stores its fetches without their bodies, then raises what fell due since the
+    batch before, for which only fetches of the last ``max_age_days`` matter.
+    """
+    seen = f"{table}_fetches"
+    age = F.make_dt_interval(F.lit(max_age_days))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        judged = fetch_ops.decode_fetches(batch).select(
+            F.lit(batch_id).alias("batch_id"), "page_no", "fetch_id", "fetched_at", "landed_at", F.col("reason").isNull().alias("good"))
+        judged.write.mode("overwrite").parquet(store.path(_batch_folder(seen, batch_id)))
+        known = store.read(seen).where(F.col("batch_id") <= batch_id)  # a replayed batch sees what it saw before
+        since, until = known.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("landed_at"))), F.max("landed_at")).first()
+        recent = known.where("good")
+        if since is not None:
+            recent = recent.where(F.col("fetched_at") > F.lit(since) - age)
+        due = crawl.stale_moments(recent, max_age_days).where(F.col("stale_at") <= F.lit(until))
+        if since is not None:
+            due = due.where(F.col("stale_at") > F.lit(since))
+        due.write.mode("overwrite").parquet(store.path(_batch_folder(table, batch_id)))
+
+    _run(distinct_fetches(landing_stream(spark, landing_path, max_files_per_trigger)), checkpoint, handle)
+    return store.read(table)

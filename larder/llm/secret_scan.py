@@ -10,6 +10,8 @@ SQL expression, so scanning is a single pass without a shuffle.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -111,8 +113,10 @@ def scan_column(docs: DataFrame, labelled: DataFrame | None = None, max_findings
     are enough, in hash order. The dictionary comes from all texts of ``docs``.
     """
     if labelled is None:
-        labelled = docs.sparkSession.createDataFrame(
-            labelled_examples(), "value string, before string, after string, label double")
+        names = ("value", "before", "after", "label")
+        examples = F.lit(json.dumps([dict(zip(names, row)) for row in labelled_examples()]))
+        labelled = docs.sparkSession.range(1).select(F.inline(F.from_json(
+            examples, "array<struct<value: string, before: string, after: string, label: double>>")))
     different = saved(labelled.select("value", "before", "after", "label").distinct())
     secret, other = (different.where(is_secret).orderBy(F.xxhash64("value", "before", "after")).limit(max_findings // 2)
                      for is_secret in (F.col("label") > 0, F.col("label") <= 0))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.components import saved
 from larder.llm.documents import attach
+from larder.session import fresh_location
 
 ORDER = 7
 SHARED_DISCOUNT = 0.75
@@ -240,9 +241,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 300
     text's score.
     """
     spark = docs.sparkSession
-    rows = saved(labelled.where("text is not null and toxic is not null").select(
-        "text", "toxic", F.xxhash64("text").alias("order"))
-        .withColumn("half", F.pmod(F.col("order"), F.lit(2)).cast("int")))
+    path = fresh_location(spark, "labelled-texts")  # as Parquet, texts take far less room than in a checkpoint
+    (labelled.where("text is not null and toxic is not null").select("text", "toxic", F.xxhash64("text").alias("order"))
+     .withColumn("half", F.pmod(F.col("order"), F.lit(2)).cast("int")).write.option("compression", "zstd").parquet(path))
+    rows = spark.read.parquet(path)
     sample, stands_for = _curve_sample(rows, max_labelled)
     if len(stands_for) < 2:
         constant = float(next(iter(stands_for), 0))

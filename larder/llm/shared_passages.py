@@ -221,7 +221,7 @@ def _snippets(shelf: Shelf, shared: dict[int, bytes], least: int, buckets: int)
 def _copies_last(mark: np.ndarray, table: np.ndarray, lead: np.ndarray, end: np.ndarray, origin: np.ndarray,
                  ids: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Snippets in an order that puts equal ones together, and which of them an earlier document has too."""
-    order = np.lexsort((ids, lead << 8 | end, _row_codes(table), mark))
+    order = np.lexsort((ids, lead << 32 | end, _row_codes(table), mark))
     out = [x[order] for x in (mark, table, lead, end, origin, ids)]
     new = (out[1][1:] != out[1][:-1]).any(axis=1)
     for x in (out[0], out[2], out[3]):
@@ -313,7 +313,8 @@ def maximal_repeats(table: np.ndarray, lead: np.ndarray, end: np.ndarray,
 def _spans(shelves: DataFrame, marks: DataFrame, least: int, buckets: int) -> DataFrame:
     """(shelf, begins, sizes): spans to remove from each shelf."""
 
-    kinds = {"marks": "<u4", "snippets": "u1", "leads": "u1", "ends": "u1", "origins": "<i4", "ids": "<i8"}
+    column = "u1" if 2 * least < 256 else "<i4"  # snippets are shorter than two passages
+    kinds = {"marks": "<u4", "snippets": "u1", "leads": column, "ends": column, "origins": "<i4", "ids": "<i8"}
 
     def cut(shelf_rows: pd.DataFrame, mark_rows: pd.DataFrame) -> pd.DataFrame:
         out = []

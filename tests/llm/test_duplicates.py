@@ -77,6 +77,17 @@ def test_shared_passages(spark, monkeypatch, seed):
     assert got == want
 
 
+def test_long_shared_passages(spark):
+    draw = random.Random(8)
+    passage = "".join(draw.choices("abcdefgh ", k=300))
+    texts = [passage, "before " + passage + " after", passage[:199], passage[50:] * 2]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = shared_passages.remove_shared_passages(docs, least=200).orderBy("doc_id").collect()
+    found = [(r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in out]
+    assert found == plain_removal(list(enumerate(texts)), 200)
+    assert [removed for removed, *_ in found] == [0, 300, 0, 500]
+
+
 def test_shared_passages_of_a_few_rows(spark):
     text = "0123456789" * 5
     out = by_id(shared_passages.remove_shared_passages(table(spark, [text, "x" + text, text[1:]])))

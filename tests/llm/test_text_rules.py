@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -22,6 +23,78 @@ def test_visible_text():
     assert html_text.visible_text("<div>" * 5000 + "x") == "x"
 
 
+def test_cells_stand_in_their_columns():
+    long = "word " * 30 + "end"
+    cases = {
+        "<table><caption>Cap<tr><td colspan=2>both of them<td>c<tr><td>a<td>b<td>c</table>":
+            "Cap\nboth of them  c\na  b          c",
+        "<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e</table>": "a  b  c\n   d  e",
+        f"<table><tr><td>{long}<td>1<tr><td>x<td>2</table>": f"{long}\n   1\nx  2",
+        f"<table><tr><td>{'n' * 80}<td>1<tr><td>x<td>2</table>": f"{'n' * 80}  1\nx{' ' * 81}2",
+        "<table><td>a<br>b<td>c<tr><td><td>d</table>": "a  c\nb\n   d",
+        "<table><tr><td>a<td><table><tr><td>b<td>c</table></table>": "a  b  c",
+    }
+    assert {page: html_text.visible_text(page) for page in cases} == cases
+
+
+def test_what_browsers_hide_and_number():
+    cases = {
+        "<dialog>no</dialog><dialog open>yes</dialog>": "yes",
+        "<video>no</video><canvas>no</canvas><audio>no</audio>yes": "yes",
+        "<ruby>kan<rp>(<rt>ji<rp>)</ruby>": "kanji",
+        "<div style='visibility:hidden'>no<b style='visibility:visible'>yes</b></div>": "yes",
+        "<div hidden style='display:block'>yes</div>": "yes",
+        "<ol start=5><li>a<li value=9>b<li>c</ol>": "5. a\n9. b\n10. c",
+        "<ul><li>a<ul><li>b<li></ul><li><ol><li>c</ol></ul>d": "- a\n  - b\n- 1. c\n\nd",
+        "<head><title>no</title>yes <b>too</b>": "yes too",
+        "<pre>a\n<b>  b</b>\n\n c</pre>": "a\n  b\n\n c",
+        "yes<a href='cut off": "yes",
+    }
+    assert {page: html_text.visible_text(page) for page in cases} == cases
+
+
+def test_deep_and_long_pages_take_little_time():
+    began = time.process_time()
+    for part in ("<div>x", "<b>x", "<ul><li>x", "<li>", "<p><b>", "<a '>' ", "<a "):
+        html_text.visible_text(part * 20_000)
+    assert html_text.visible_text("<table><tr><td>x" * 5_000).count("x") == 5_000
+    assert time.process_time() - began < 20  # a few seconds; minutes if time grew with the square
+
+
+def test_every_visible_word_stays_in_order():
+    rng = random.Random(5)
+    words = iter(range(10**9))
+
+    def page(depth: int) -> tuple[str, list[str]]:
+        """A made-up piece of a page, and its visible words."""
+        kind = rng.choice(["text", "p", "div", "ul", "table", "hidden", "b", "script"] if depth else ["text"])
+        if kind == "text":
+            word = f"w{next(words)}"
+            return f" {word} ", [word]
+        if kind == "script":
+            return "<script>'<p>no'</script>", []
+        if kind == "p":  # paragraphs hold no blocks; their end tag may be left out
+            word = f"w{next(words)}"
+            return f"<p>{word}" + rng.choice(["</p>", "<div></div>"]), [word]
+        if kind == "table":
+            rows = [[f"w{next(words)}" for _ in range(rng.randint(1, 4))] for _ in range(rng.randint(1, 4))]
+            end = rng.choice(["</td>", ""])
+            return ("<table>" + "".join("<tr>" + "".join(f"<td>{w}{end}" for w in row) for row in rows) + "</table>",
+                    sum(rows, []))
+        parts = [page(depth - 1) for _ in range(rng.randint(0, 4))]
+        if kind == "ul":
+            end = rng.choice(["</li>", ""])
+            return "<ul>" + "".join(f"<li>{html}{end}" for html, _ in parts) + "</ul>", sum((w for _, w in parts), [])
+        html = "".join(html for html, _ in parts)
+        if kind == "hidden":
+            return f"<div hidden>{html}</div>", []
+        return f"<{kind}>{html}</{kind}>", sum((w for _, w in parts), [])
+
+    for _ in range(400):
+        html, expected = page(5)
+        assert re.findall(r"w\d+", html_text.visible_text(html)) == expected, html
+
+
 def test_only_hiding_attributes_hide():
     shown = ("title='The hidden costs'", 'class="menu hidden wide"', "data-hidden=1", "title=\"style='display:none'\"",
              "style='color: red' data-style='display: none'", "style='x-display:none'")
@@ -34,6 +107,10 @@ def test_page_rows(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p>x")], "page_id long, html string")
     out = {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
     assert out == {1: None, 2: "", 3: "x"}
+    assert html_text.extract_text(pages.limit(0)).collect() == []
+    clashing = html_text.extract_text(pages.selectExpr("*", "7 as text", "8 as Url"))
+    assert clashing.columns == ["page_id", "html", "text", "Url"]
+    assert clashing.where("page_id = 3").first()["text"] == "x"
 
 
 def test_repetition_measures(spark):

@@ -7,6 +7,8 @@ every close pair meets in some shard. A shard's fingerprints form a BK-tree,
 whose children are keyed by their distance to the parent: a search within the
 radius follows only the edges that the triangle inequality allows. Copies of a
 text share a fingerprint, so a group of copies is one node however large it is.
+Texts made from one template can crowd a shard with different fingerprints. Such
+a shard is split by further bits and searched in several tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components, saved
@@ -25,6 +27,8 @@ from larder.llm.components import connected_components, saved
 BITS = 64
 SEED = 42
 SHARED_BLOCKS = 3
+#: Fingerprints in one tree; a search visits more of a fuller tree.
+TREE_SIZE = 4096
 
 
 def _simhash(text: str, shingle: int) -> int:
@@ -100,45 +104,84 @@ def _forest(values: list[int], radius: int) -> list[tuple[int, int]]:
         return i
 
     for i, value in enumerate(values):
-        for j in tree.near(value, radius):
+        plain = value % (1 << BITS)  # a negative number's own bits are not those of the fingerprint
+        for j in tree.near(plain, radius):
             if (a := top(i)) != (b := top(j)):
                 group[max(a, b)] = min(a, b)
                 links.append((value, values[j]))
-        tree.add(value)
+        tree.add(plain)
     return links
 
 
-def close_links(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """Links (a, b) that join the distinct fingerprints of column ``fp`` as all close pairs would."""
-    blocks = np.array_split(np.arange(BITS), radius + SHARED_BLOCKS)
-    masks = [sum(1 << int(b) for i in chosen for b in blocks[i])
-             for chosen in combinations(range(len(blocks)), SHARED_BLOCKS)]
-    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
-    shards = F.explode(F.array(*[F.struct(F.lit(i).alias("choice"), F.col("fp").bitwiseAND(F.lit(m)).alias("bits"))
-                                 for i, m in enumerate(signed)]))
+def _signed(mask: int) -> int:
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+
+
+def _finer(mask: int, radius: int) -> list[int]:
+    """Masks with further bits, so that close values equal under ``mask`` are equal under one of them."""
+    free = [b for b in range(BITS) if not mask >> b & 1]
+    return [_signed(mask % (1 << BITS) | sum(1 << int(b) for b in part))
+            for part in np.array_split(free, radius + 1) if len(part)]
+
+
+def _trees(values: np.ndarray, mask: int, radius: int, size: int) -> Iterator[list[int]]:
+    """Cut the values of a shard into sets of at most ``size`` that together hold every close pair."""
+    if len(values) <= max(size, 1 << radius + 1):
+        yield values.tolist()
+        return
+    for finer in _finer(mask, radius):
+        bits = values & finer
+        order = np.argsort(bits, kind="stable")
+        for part in np.split(values[order], np.flatnonzero(np.diff(bits[order])) + 1):
+            if len(part) > 1:
+                yield from _trees(part, finer, radius, size)
+
+
+def _search(shards: DataFrame, radius: int, size: int) -> DataFrame:
+    """Links within each shard of (mask, bits, fp), whose rows lie together in one partition."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = pd.DataFrame({"choice": [], "bits": [], "fp": []}, dtype="int64")
+        rest = pd.DataFrame({"mask": [], "bits": [], "fp": []}, dtype="int64")
 
         def links(rows: pd.DataFrame) -> pd.DataFrame:
-            key = rows[["choice", "bits"]].to_numpy()
+            key = rows[["mask", "bits"]].to_numpy()
             cuts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(axis=1), True]) if len(rows) else np.zeros(1, int)
             values, found = rows["fp"].to_numpy(), []
             for at in np.flatnonzero(np.diff(cuts) > 1):
-                found += _forest(values[cuts[at]:cuts[at + 1]].tolist(), radius)
+                for tree in _trees(values[cuts[at]:cuts[at + 1]], int(key[cuts[at], 0]), radius, size):
+                    found += _forest(tree, radius)
             return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
         for batch in batches:  # a shard may run on into the next batch
             rows = pd.concat([rest, batch], ignore_index=True)
-            last = (rows["choice"] == rows["choice"].iloc[-1]) & (rows["bits"] == rows["bits"].iloc[-1])
+            last = (rows["mask"] == rows["mask"].iloc[-1]) & (rows["bits"] == rows["bits"].iloc[-1])
             rest = rows[last]
             yield links(rows[~last])
         yield links(rest)
 
-    sharded = fingerprints.select("fp", shards.alias("shard")).select("shard.choice", "shard.bits", "fp")
+    return shards.select("mask", "bits", "fp").sortWithinPartitions("mask", "bits").mapInPandas(search, "a long, b long")
+
+
+def close_links(fingerprints: DataFrame, radius: int, size: int = TREE_SIZE) -> DataFrame:
+    """Links (a, b) that join the distinct fingerprints of column ``fp`` as all close pairs would.
+
+    Shards of more than ``size`` fingerprints are shuffled once more by further bits.
+    """
+    blocks = np.array_split(np.arange(BITS), radius + SHARED_BLOCKS)
+    masks = [_signed(sum(1 << int(b) for i in chosen for b in blocks[i]))
+             for chosen in combinations(range(len(blocks)), SHARED_BLOCKS)]
+    finer = F.create_map(*[c for m in masks for c in (F.lit(m), F.array(*map(F.lit, _finer(m, radius))))])
     parts = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (sharded.repartition(parts, "choice", "bits").sortWithinPartitions("choice", "bits", "fp")
-            .mapInPandas(search, "a long, b long"))
+
+    def sharded(rows: DataFrame, by: Column) -> DataFrame:
+        rows = rows.select("fp", F.explode(by).alias("mask"))
+        return rows.withColumn("bits", F.col("fp").bitwiseAND(F.col("mask"))).repartition(parts, "mask", "bits")
+
+    counted = sharded(fingerprints, F.array(*map(F.lit, masks))).withColumn(
+        "n", F.count("*").over(Window.partitionBy("mask", "bits")))
+    crowded = sharded(counted.where(F.col("n") > size), finer[F.col("mask")])
+    return (_search(counted.where(F.col("n").between(2, size)), radius, size)
+            .unionByName(_search(crowded, radius, size)))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 2,

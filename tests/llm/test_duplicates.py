@@ -136,6 +136,39 @@ def test_tree_finds_all_within_radius():
         assert {values[i] for i in tree.near(v, 2)} == {w for w in values if (v ^ w).bit_count() <= 2}
 
 
+@pytest.mark.parametrize("radius", [0, 2, 3])
+def test_crowded_shards_are_split_without_losing_links(spark, radius):
+    """Fingerprints of texts from one template differ in few places and share all other bits."""
+    draw = random.Random(radius)
+    centre, places = draw.getrandbits(64), [63, *draw.sample(range(40, 63), 19)]
+    values = {centre ^ sum(1 << b for b in places if draw.random() < 0.5) for _ in range(900)}
+    values = [v - (1 << 64) if v >> 63 else v for v in values]
+    links = simhash.close_links(spark.createDataFrame([(v,) for v in values], "fp long"), radius, size=20)
+    found = links.withColumn("task", F.spark_partition_id()).collect()
+
+    def differing(a, b):
+        return ((a ^ b) % (1 << 64)).bit_count()
+
+    assert all(differing(r["a"], r["b"]) <= radius for r in found)
+
+    def groups(pairs):
+        group = {v: v for v in values}
+
+        def top(v):
+            while group[v] != v:
+                v = group[v]
+            return v
+
+        for a, b in pairs:
+            low, high = sorted((top(a), top(b)))
+            group[high] = low
+        return {v: top(v) for v in values}
+
+    close = [(a, b) for i, a in enumerate(values) for b in values[:i] if differing(a, b) <= radius]
+    assert groups((r["a"], r["b"]) for r in found) == groups(close)
+    assert radius == 0 or len({r["task"] for r in found}) > 2
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5), (-3, 9)]
     got = {r["node"]: r["component"] for r in components.connected_components(

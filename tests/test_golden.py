@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from larder import schemas
 from larder.functions.text import percent_text
-from larder.operators import prevalence, ranking, reports
+from larder.operators import prevalence, quality, ranking, reports
+from larder.plans import jobs
 from larder.plans.catalogue import Catalogue
+from larder.plans.store import Store
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -112,6 +114,11 @@ def test_golden_nutrients_agg(good):
     low_carb = reports.low_carb_high_protein(ranking.nutrients_agg(
         good.product_nutrients, good.products)).collect()
     assert [tuple(r) for r in low_carb] == [("Whey shake", 2.0, 25.0)]
+    low_calorie = reports.low_calorie_high_protein(ranking.nutrients_agg(good.product_nutrients, good.products)).collect()
+    assert [tuple(r) for r in low_calorie] == [("Whey shake", 120.0, 25.0)]
+    bands = ranking.nutrient_band_counts(ranking.nutrients_agg(good.product_nutrients, good.products)).collect()
+    assert sorted(tuple(r) for r in bands) == [
+        (nutrient, band, 1) for nutrient in ("calories", "carbs", "protein") for band in ("high", "low")]
 
 
 def test_golden_lookups_and_options(good):
@@ -269,3 +276,33 @@ def test_percent_rank_extreme_values(spark):
     # Order: -inf, -5, (0, -0.0 tied), 3, 1e300, inf, null.
     expected = {1: 0, 5: 1, 2: 2, 3: 2, 7: 4, 4: 5, 0: 6, 6: 7}
     assert {k: round(v * 7, 9) for k, v in got.items()} == expected
+
+
+def test_values_that_break_column_types(spark):
+    """Every kind of stored value is named with its place; equal values are named as often as they stand there."""
+    long = {key: key[0] * 256 for key in ("name", "id", "text", "allergen", "brand", "category", "key", "value")}
+    bad = {"lang": "en", "id": "x1", "_id": "9" * 20, "product_name": long["name"],
+           "ingredients": [{"id": long["id"], "text": long["text"]}, {"id": "en:oat", "text": "é" * 255}],
+           "allergens_tags": [long["allergen"]] * 2, "brands_tags": [long["brand"]], "categories_tags": [long["category"]],
+           "nutriments": {long["key"]: 1, "fat_unit": long["value"]}}
+    childless = {"lang": "en", "id": "5", "_id": "bad", "product_name": "Salt"}
+    page = {"page": 1, "products": [{"lang": "fr", "id": "zz", "product_name": "Sel"}, bad, childless]}
+    found = quality.conform_types_violations(Catalogue(feed(spark, [page, dict(page, page=None)])).fetches)
+    want = [("id", "x1", "not_int64"), ("_id", "9" * 20, "not_int64")] + [(key, value, "over_255") for key, value in (
+        ("product_name", long["name"]), ("ingredients.id", long["id"]), ("ingredients.text", long["text"]),
+        ("allergens_tags", long["allergen"]), ("allergens_tags", long["allergen"]), ("brands_tags", long["brand"]),
+        ("categories_tags", long["category"]), ("nutriments.key", long["key"]), ("nutriments.value", long["value"]))]
+    assert sorted(tuple(r) for r in found.collect()) == sorted((1, 1, *row) for row in want)
+
+
+def test_merging_batches_in_any_order_and_again(spark, tmp_path):
+    def page(*names):
+        return {"page": 1, "products": [{"lang": "en", "id": i, "product_name": n} for i, n in names]}
+
+    pages = feed(spark, [page(("1", "old"), ("2", "kept")), page(("1", "middle"), ("1", "last in page")), page(("3", None))])
+    for turn, order in enumerate(([1, 2, 3], [3, 2, 1, 2], [2, 1, 1, 3])):
+        store = Store(spark, str(tmp_path / str(turn)))
+        for number in order:
+            merged = jobs.merge_products_latest(pages.where(F.col("fetch_id") == number), store)
+        assert sorted((r["product_id"], r["product_name"], r["fetch_id"]) for r in merged.collect()) == [
+            (1, "last in page", 2), (2, "kept", 1), (3, None, 3)]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
-from larder.operators import prevalence, ranking
+from larder.operators import approx, prevalence, quality, ranking
 from larder.plans.catalogue import Catalogue
 from model import Model, close
 from table_folders import folder
@@ -75,3 +76,59 @@ def test_nutrients_agg_matches_long_form(both):
             assert close(w[2 + 3 * i], value)
             assert close(w[3 + 3 * i], max(pcts) if pcts else None)
             assert w[4 + 3 * i] == (max(bands) if bands else None)
+
+
+@pytest.mark.parametrize("kind,table", [("brand", "brands"), ("category", "categories")])
+def test_named_tag_prevalence(both, kind, table):
+    cat, model = both
+    reference, bridge = getattr(cat, f"{table}_reference"), getattr(cat, f"product_{table}")
+    lookup = [(r[0], r[1]) for r in reference.select(f"{kind}_id", f"{kind}_name").collect()]
+    total = model.distinct_products()
+    got = getattr(prevalence, f"{kind}_prevalence")(bridge, reference, cat.products).collect()
+    assert {(r[0], r[1]): r[2] for r in got} == model.prevalence(getattr(model, table), lookup)
+    assert all(close(r[3], r[2] / total if total else None) for r in got)
+
+
+def test_products_missing_nutrients(both):
+    cat, model = both
+    ranked = {pid for name, _, pid in model.nutrients if name in ranking.RANKED_NUTRIENTS}
+    want = Counter(pid for pid, _ in model.products if pid is not None and pid not in ranked)
+    wide = ranking.nutrients_agg(cat.product_nutrients, cat.products)
+    got = quality.products_missing_nutrients(cat.products, wide).collect()
+    assert len(got) == len(want) and {r["product_id"]: r["loads"] for r in got} == want
+
+
+def test_estimated_products_per_tag(both):
+    """Sketches with a deviation of 1% stay within 5% of the exact counts."""
+    cat, model = both
+    want = {}
+    for taxonomy, rows in (("allergens", model.allergens), ("brands", model.brands), ("categories", model.categories),
+                           ("ingredients", [(pid, tag) for pid, tag, _ in model.ingredients])):
+        want |= {(taxonomy, tag): n for (tag, _), n in model.prevalence(rows).items() if tag is not None}
+    got = {(r["taxonomy"], r["tag_id"]): r["est_products"]
+           for r in approx.distinct_products_per_tag(cat.data_tables()).collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[tag] - n) <= max(1, 0.05 * n) for tag, n in want.items())
+    top = approx.top_ingredients(cat.product_ingredients, 5).collect()
+    exact = sorted((n for (taxonomy, _), n in want.items() if taxonomy == "ingredients"), reverse=True)
+    assert len(top) == min(5, len(exact))
+    for r, n in zip(top, exact):
+        assert abs(want["ingredients", r["ingredient_id"]] - n) <= max(1, 0.1 * n)
+
+
+def test_quantiles(both):
+    cat, model = both
+    values = defaultdict(list)
+    for (_, _, nutrient, text, _), n in model.percent_ranks().items():
+        if text is not None:
+            values[nutrient] += [float(text)] * n
+    want = {(nutrient, q): sorted(found)[math.ceil(q * len(found) / 10) - 1]
+            for nutrient, found in values.items() for q in range(1, 10)}
+    nutrient_side, _ = ranking.nutrient_rank_inputs(cat.product_nutrients, cat.products)
+    got = {(r["nutrient_name"], round(10 * r["q"])): r["value"] for r in ranking.nutrient_deciles(nutrient_side).collect()}
+    assert got == want
+    lags = sorted((r["landed_at"] - r["fetched_at"]).total_seconds() for r in model.fetches
+                  if r["landed_at"] is not None and r["fetched_at"] is not None)
+    for r in approx.fetch_lag_quantiles(cat.fetches).collect():
+        at = math.ceil(r["q"] * len(lags)) - 1
+        assert lags[max(0, at - 1)] <= r["lag_seconds"] <= lags[min(len(lags) - 1, at + 1)]

@@ -6,6 +6,7 @@ import inspect
 
 import pytest
 
+from larder.operators import fetches
 from larder.plans import queries
 from table_folders import folder
 
@@ -45,3 +46,10 @@ def test_decode_prunes_scan_columns(spark, data_dir):
 def test_per_request_top_k_is_limited_before_the_shuffle(spark, data_dir):
     plan = _plan(queries.drilldown_requests_batch(spark, folder(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_decode_reads_each_product_text_once(spark):
+    feed = spark.range(1).selectExpr("id AS fetch_id", "1 AS page_no", "current_timestamp() AS fetched_at",
+                                     "current_timestamp() AS landed_at", "CAST(id AS STRING) AS body")
+    plan = fetches.decode_fetches(feed)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("from_json(StructField(id,StringType,true), StructField(_id,StringType,true)") == 1

@@ -8,10 +8,11 @@ replaced.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import schemas
@@ -173,12 +174,27 @@ def publish_current_catalogue(feed_pages: DataFrame, store: Store, name: str = "
     return reduce(DataFrame.unionByName, counts)
 
 
+def _replace_history(store: Store, table: str, admitted: DataFrame, build: Callable[[DataFrame], DataFrame],
+                     value: Column) -> DataFrame:
+    """Replace a stored history built from one value of each product occurrence, and return it.
+
+    A history passes over its occurrences several times. They are kept while it
+    is written, with that value only, so that the pages are decoded once.
+    """
+    occurrences = admitted.select("product_id", "fetched_at", "fetch_id", "position", F.struct(value).alias("v"))
+    occurrences.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.replace(table, build(occurrences))
+    finally:
+        occurrences.unpersist()
+    return store.read(table)
+
+
 def product_name_history(feed_pages: DataFrame, store: Store,
                          table: str = "product_name_history") -> DataFrame:
     """Rebuild the stored name history from all fetches and return it."""
-    cat = Catalogue(feed_pages)
-    store.replace(table, history.name_history(cat.admitted))
-    return store.read(table)
+    name = F.col("v")["product_name"].alias("product_name")
+    return _replace_history(store, table, Catalogue(feed_pages).admitted, history.name_history, name)
 
 
 def product_nutrient_history(feed_pages: DataFrame, store: Store,

@@ -197,3 +197,15 @@ def test_text_after_a_lookup_document_stops_the_refresh(spark, tmp_path):
     with pytest.raises(ValueError, match="brands doc 1"):
         jobs.refresh_dimensions(docs, store)
     assert not store.exists("brands_reference")
+
+
+# Histories -----------------------------------------------------------------------------
+@pytest.mark.parametrize("name", ["name_history"])
+def test_histories_decode_pages_once(spark, tmp_path, monkeypatch, name):
+    given, build = [], getattr(history, name)
+    monkeypatch.setattr(history, name, lambda rows: given.append((rows, rows.storageLevel.useDisk)) or build(rows))
+    rows = feed(spark, [(1, 1, page(product("1", "A", nutriments={"proteins_serving": 2, "salt_100g": 1})))])
+    stored = getattr(jobs, f"product_{name}")(rows, Store(spark, f"{tmp_path}/store"))
+    assert stored.count() >= 1
+    (occurrences, kept), = given
+    assert kept and not occurrences.storageLevel.useDisk  # kept while the history was built, released after

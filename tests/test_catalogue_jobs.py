@@ -209,3 +209,11 @@ def test_histories_decode_pages_once(spark, tmp_path, monkeypatch, name):
     assert stored.count() >= 1
     (occurrences, kept), = given
     assert kept and not occurrences.storageLevel.useDisk  # kept while the history was built, released after
+
+
+def test_documents_are_listed_once(spark, tmp_path, monkeypatch):
+    location, opened, read = f"{tmp_path}/documents", [], page_documents.all_page_documents
+    page_documents.write_page_documents(spark.createDataFrame([(1, page(product("1"), count=1))], "page_no INT, body STRING"), location)
+    monkeypatch.setattr(page_documents, "all_page_documents", lambda *given: opened.append(given) or read(*given))
+    assert jobs.load_page_documents(spark, location, Store(spark, f"{tmp_path}/store")).count() == 1
+    assert len(opened) == 1

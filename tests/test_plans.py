@@ -48,8 +48,20 @@ def test_per_request_top_k_is_limited_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan
 
 
-def test_decode_reads_each_product_text_once(spark):
-    feed = spark.range(1).selectExpr("id AS fetch_id", "1 AS page_no", "current_timestamp() AS fetched_at",
+def _empty_feed(spark):
+    return spark.range(1).selectExpr("id AS fetch_id", "1 AS page_no", "current_timestamp() AS fetched_at",
                                      "current_timestamp() AS landed_at", "CAST(id AS STRING) AS body")
-    plan = fetches.decode_fetches(feed)._jdf.queryExecution().analyzed().toString()
+
+
+def _analyzed(df) -> str:
+    return df._jdf.queryExecution().analyzed().toString()
+
+
+def test_decode_reads_each_product_text_once(spark):
+    plan = _analyzed(fetches.decode_fetches(_empty_feed(spark)))
     assert plan.count("from_json(StructField(id,StringType,true), StructField(_id,StringType,true)") == 1
+
+
+def test_decode_reads_each_body_once(spark):
+    plan = _analyzed(fetches.decode_fetches(_empty_feed(spark)))
+    assert plan.count("from_json(ArrayType(") == 1

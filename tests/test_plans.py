@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from larder.operators import fetches
+from larder.operators import fetches, normalize
 from larder.plans import queries
 from table_folders import folder
 
@@ -65,3 +65,11 @@ def test_decode_reads_each_product_text_once(spark):
 def test_decode_reads_each_body_once(spark):
     plan = _analyzed(fetches.decode_fetches(_empty_feed(spark)))
     assert plan.count("from_json(ArrayType(") == 1
+
+
+def test_unfolding_reads_each_ingredient_once(spark):
+    plain, kept = [_analyzed(fetches.decode_fetches(_empty_feed(spark), keep)) for keep in (False, True)]
+    assert plain.count("from_json(StructField(") == kept.count("from_json(StructField(")
+    rows = spark.range(1).selectExpr("id AS child_id", "array(CAST(id AS STRING)) AS ingredients_json")
+    plan = _analyzed(normalize.nested_ingredients(rows))
+    assert plan.count("from_json(") - plan.count("from_json(element)") - plan.count("from_json(child)") == 2  # top level, others

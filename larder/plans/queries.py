@@ -7,6 +7,7 @@ them whole and builds its result lazily; nothing is collected.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -432,11 +433,16 @@ def publish_dashboard(spark: SparkSession, folder: str, allergen: str = DEFAULT_
     """Save the six dashboard reports under their headings and summarise their columns."""
     from larder.plans import jobs
     selection = (allergen, category, brand)
-    built = {report.__name__: report(spark, folder) for report in (
-        top_allergens, top_ingredients, low_carb_high_protein, low_calorie_high_protein)}
-    built |= {report.__name__: report(spark, folder, *selection) for report in (
-        products_with_allergen, top_ingredients_with_allergen)}
-    return jobs.publish_reports(built, _store(spark))
+    nutrients = _nutrients_agg(_cat(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)  # ranked once for two reports
+    try:
+        built = {report.__name__: report(spark, folder) for report in (top_allergens, top_ingredients)}
+        built |= {report.__name__: report(nutrients) for report in (
+            reports.low_carb_high_protein, reports.low_calorie_high_protein)}
+        built |= {report.__name__: report(spark, folder, *selection) for report in (
+            products_with_allergen, top_ingredients_with_allergen)}
+        return jobs.publish_reports(built, _store(spark))
+    finally:
+        nutrients.unpersist()
 
 
 # Crawl and snapshots -----------------------------------------------------------------

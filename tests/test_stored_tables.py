@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder import schemas
-from larder.operators import fetches as fetch_ops, normalize
+from larder.operators import fetches as fetch_ops, normalize, ranking
 from larder.plans import jobs, queries
 from larder.plans.store import Store
 from larder.sources import tables
@@ -78,3 +78,13 @@ def test_every_ingredient_element_is_a_row(spark):
     nested = normalize.nested_ingredients(admitted).collect()
     assert len(top) == 3 and sorted(map(str, (r["ingredient_name"] for r in top))) == ["None", "Salt", "x"]
     assert sum(r["depth"] == 1 for r in nested) == 3 and max(r["depth"] for r in nested) == 121
+
+
+def test_dashboard_ranks_nutrients_once(spark, tmp_path, monkeypatch):
+    folder, ranked, rank = str(tmp_path), [], ranking.nutrients_agg
+    for name in ("taxonomy_docs", "report_requests"):
+        spark.createDataFrame([], getattr(schemas, name.upper())).write.parquet(f"{folder}/{name}.parquet")
+    feed(spark, [page(product("1", nutriments={"proteins_serving": 2}))]).write.parquet(f"{folder}/feed_pages.parquet")
+    monkeypatch.setattr(ranking, "nutrients_agg", lambda *given: ranked.append(rank(*given)) or ranked[-1])
+    assert queries.publish_dashboard(spark, folder).select("report").distinct().count() == 6
+    assert len(ranked) == 1 and not ranked[0].storageLevel.useDisk  # kept for both reports, released after

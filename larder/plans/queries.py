@@ -483,8 +483,10 @@ def approx_top_ingredients(spark: SparkSession, folder: str, k: int = 20) -> Dat
 def allergen_tag_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of likely allergen tags for held-out products."""
     from larder.operators import learn
-    c = _cat(spark, folder)
-    return learn.allergen_tag_prediction(c.product_ingredients, c.product_allergens, c.products)
+    admitted = _cat(spark, folder).admitted_with(*[
+        F.col("v")[name].alias(name) for name in ("product_name", "ingredients", "allergens_tags")])
+    return learn.allergen_tag_prediction(normalize.product_ingredients(admitted), normalize.product_allergens(admitted),
+                                         normalize.products(admitted))
 
 
 def calorie_estimate_from_macros(spark: SparkSession, folder: str) -> DataFrame:

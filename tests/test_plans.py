@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
+from larder import schemas
 from larder.operators import fetches, normalize
 from larder.plans import queries
 from table_folders import folder
@@ -73,3 +75,12 @@ def test_unfolding_reads_each_ingredient_once(spark):
     rows = spark.range(1).selectExpr("id AS child_id", "array(CAST(id AS STRING)) AS ingredients_json")
     plan = _analyzed(normalize.nested_ingredients(rows))
     assert plan.count("from_json(") - plan.count("from_json(element)") - plan.count("from_json(child)") == 2  # top level, others
+
+
+@pytest.mark.parametrize("name", ["allergen_tag_prediction"])
+def test_repeated_passes_read_only_the_needed_fields(spark, tmp_path, name):
+    for table, ddl in (("feed_pages", schemas.FEED_PAGES), ("taxonomy_docs", schemas.TAXONOMY_DOCS),
+                       ("report_requests", schemas.REPORT_REQUESTS)):
+        spark.createDataFrame([], ddl).write.parquet(f"{tmp_path}/{table}.parquet")
+    kept = re.findall(r"InMemoryRelation \[([^\]]*)\]", _plan(getattr(queries, name)(spark, str(tmp_path))))
+    assert {re.sub(r"#\d+L?", "", columns) for columns in kept} == {"product_id, child_id, v"}

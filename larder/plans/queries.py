@@ -84,7 +84,10 @@ def _replaced(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
 
 
 def _nutrients_agg(c: Catalogue) -> DataFrame:
-    return ranking.nutrients_agg(c.product_nutrients, c.products)
+    v = F.col("v")
+    ranked = F.map_filter(v["nutriments"], lambda name, _: name.isin(*ranking.RANKED_NUTRIENTS))
+    admitted = c.admitted_with(v["product_name"].alias("product_name"), ranked.alias("nutriments"))
+    return ranking.nutrients_agg(normalize.product_nutrients(admitted), normalize.products(admitted))
 
 
 # Fetch level -------------------------------------------------------------------------
@@ -433,9 +436,10 @@ def publish_dashboard(spark: SparkSession, folder: str, allergen: str = DEFAULT_
     """Save the six dashboard reports under their headings and summarise their columns."""
     from larder.plans import jobs
     selection = (allergen, category, brand)
+    # These reports keep the decoded fetches. Planned after them, the nutrients are read from there.
+    built = {report.__name__: report(spark, folder) for report in (top_allergens, top_ingredients)}
     nutrients = _nutrients_agg(_cat(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)  # ranked once for two reports
     try:
-        built = {report.__name__: report(spark, folder) for report in (top_allergens, top_ingredients)}
         built |= {report.__name__: report(nutrients) for report in (
             reports.low_carb_high_protein, reports.low_calorie_high_protein)}
         built |= {report.__name__: report(spark, folder, *selection) for report in (

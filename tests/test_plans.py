@@ -77,7 +77,7 @@ def test_unfolding_reads_each_ingredient_once(spark):
     assert plan.count("from_json(") - plan.count("from_json(element)") - plan.count("from_json(child)") == 2  # top level, others
 
 
-@pytest.mark.parametrize("name", ["allergen_tag_prediction"])
+@pytest.mark.parametrize("name", ["nutrient_band_counts", "allergen_tag_prediction"])
 def test_repeated_passes_read_only_the_needed_fields(spark, tmp_path, name):
     for table, ddl in (("feed_pages", schemas.FEED_PAGES), ("taxonomy_docs", schemas.TAXONOMY_DOCS),
                        ("report_requests", schemas.REPORT_REQUESTS)):

@@ -156,7 +156,11 @@ def nutrients_agg(product_nutrients: DataFrame, products: DataFrame,
     nutrient. Each maximum is taken separately; the value maximum is over the
     text (so '9' beats '10'), then read as a double.
     """
-    nutrient_side, product_side = nutrient_rank_inputs(product_nutrients, products, on_bad_value)
+    return wide_nutrients(*nutrient_rank_inputs(product_nutrients, products, on_bad_value))
+
+
+def wide_nutrients(nutrient_side: DataFrame, product_side: DataFrame) -> DataFrame:
+    """``nutrients_agg`` from the inputs of the rank; it passes over ``nutrient_side`` several times."""
     ranks = nutrient_value_ranks(nutrient_side)
     ranked = _attach_ranks(nutrient_side, ranks).withColumn(
         "indicator", band(F.col("percentile")))

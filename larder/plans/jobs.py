@@ -127,21 +127,24 @@ def refresh_dimensions(taxonomy_docs: DataFrame, store: Store) -> DataFrame:
     return _summary(taxonomy_docs.sparkSession, counts, "rows")
 
 
-def aggregate_tables(store: Store) -> dict[str, DataFrame]:
-    """The three aggregate tables computed from the stored data and lookup tables."""
+def refresh_aggregates(store: Store) -> DataFrame:
+    """Recompute and replace the three aggregate tables; returns table_name, rows.
+
+    The ranked nutrients are kept while their table is written, since ranking
+    passes over them several times.
+    """
     products = store.read("products")
-    return {
+    nutrient_side, product_side = ranking.nutrient_rank_inputs(store.read("product_nutrients"), products)
+    tables = {
         "allergens_agg": prevalence.allergens_agg(store.read("product_allergens"),
                                                   store.read("allergens_reference"), products),
         "ingredients_agg": prevalence.ingredients_agg(store.read("product_ingredients"), products),
-        "nutrients_agg": ranking.nutrients_agg(store.read("product_nutrients"), products),
+        "nutrients_agg": ranking.wide_nutrients(nutrient_side.persist(StorageLevel.MEMORY_AND_DISK), product_side),
     }
-
-
-def refresh_aggregates(store: Store) -> DataFrame:
-    """Recompute and replace the three aggregate tables; returns table_name, rows."""
-    counts = [(name, store.replace(name, conform(df, name)))
-              for name, df in aggregate_tables(store).items()]
+    try:
+        counts = [(name, store.replace(name, conform(df, name))) for name, df in tables.items()]
+    finally:
+        nutrient_side.unpersist()
     return _summary(store.spark, counts, "rows")
 
 

@@ -9,7 +9,8 @@ import pytest
 
 from larder import schemas
 from larder.operators import fetches, normalize
-from larder.plans import queries
+from larder.plans import jobs, queries
+from larder.plans.store import Store
 from table_folders import folder
 
 # Queries that write stored tables run jobs when called; their plans are covered
@@ -84,3 +85,20 @@ def test_repeated_passes_read_only_the_needed_fields(spark, tmp_path, name):
         spark.createDataFrame([], ddl).write.parquet(f"{tmp_path}/{table}.parquet")
     kept = re.findall(r"InMemoryRelation \[([^\]]*)\]", _plan(getattr(queries, name)(spark, str(tmp_path))))
     assert {re.sub(r"#\d+L?", "", columns) for columns in kept} == {"product_id, child_id, v"}
+
+
+def test_ranking_reads_the_stored_nutrients_once(spark, tmp_path):
+    plans = {}
+
+    class Watched(Store):
+        def replace(self, name, df):
+            leaves = df._jdf.queryExecution().withCachedData().collectLeaves()
+            plans[name] = [leaves.apply(i).toString() for i in range(leaves.size())]
+            return super().replace(name, df)
+
+    store = Watched(spark, f"{tmp_path}/store")
+    for table in (*schemas.DATA_TABLES, *schemas.REFERENCE_TABLES):
+        store.append(table, spark.createDataFrame([], schemas.STORED[table]))
+    jobs.refresh_aggregates(store)
+    assert any(leaf.startswith("InMemoryRelation") for leaf in plans["nutrients_agg"])
+    assert not any(leaf.startswith("Relation") and "nutrient_value" in leaf for leaf in plans["nutrients_agg"])
